@@ -185,7 +185,8 @@ def append_new_bars(spark, data_dir):
 def stored_daily(raw: DataFrame) -> DataFrame:
     d = raw.where((norm_timeframe("timeframe") == "1day") & F.col("symbol").isNotNull()) \
         .withColumn("symbol", norm_symbol("symbol"))
-    return first_loaded(d, ["symbol", "timestamp"], ["open", "high", "low", "close", "volume"])
+    return first_loaded(d, ["symbol", "timestamp"], ["open", "high", "low", "close", "volume"]).select(
+        "symbol", "timestamp", "open", "high", "low", "close", "volume")
 
 
 def fetched_daily(payloads: DataFrame) -> DataFrame:
