@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from marketspark.functions import series
 from marketspark.functions.book_state import make_chunk_replayer
 from marketspark.functions.columns import epoch_ms_to_ts, to_number
+from marketspark.session import checkpoint_root
 
 KOREAN_VENUES = ("upbit", "bithumb", "coinone", "korbit")
 DELTA_VENUES = ("binance", "bybit")
@@ -106,20 +107,33 @@ def _seq(c: Column) -> Column:
 
 
 LV = "array<array<string>>"
-
-
-def binance_update(payload: Column, venue_symbol: Column, recv_ts: Column) -> Column:
+CO = "array<struct<price:string,qty:string>>"
+
+# The fields each venue's frames are read with (JSON keys match case-sensitively).
+FRAME_SCHEMAS = {
+    "binance": f"struct<data:struct<E:string,u:string,b:{LV},a:{LV}>>",
+    "okx": f"struct<event:string,arg:struct<channel:string,instId:string>,"
+           f"data:array<struct<bids:{LV},asks:{LV},ts:string,seqId:string>>>",
+    "bybit": f"struct<retCode:string,result:struct<b:{LV},a:{LV},ts:string,u:string>,"
+             f"topic:string,data:struct<b:{LV},a:{LV},u:string,t:string>>",
+    "upbit": "struct<type:string,code:string,timestamp:string,orderbook_units:"
+             "array<struct<ask_price:string,bid_price:string,ask_size:string,bid_size:string>>>",
+    "bithumb": f"struct<type:string,content:struct<symbol:string,datetime:string,bids:{LV},asks:{LV}>>",
+    "coinone": f"struct<response_type:string,channel:string,topic:struct<quote_currency:string,"
+               f"target_currency:string>,data:struct<timestamp:string,bids:{CO},asks:{CO}>>",
+    "korbit": f"struct<channel:string,data:struct<timestamp:string,bids:{LV},asks:{LV}>>",
+}
+
+
+def binance_update(j: Column, venue_symbol: Column, recv_ts: Column) -> Column:
     """Depth delta: data.b / data.a, seq data.u, time data.E."""
-    j = F.from_json(payload, f"struct<data:struct<E:string,u:string,b:{LV},a:{LV}>>")
     d = j["data"]
     ok = d.isNotNull() & d["b"].isNotNull() & d["a"].isNotNull()
     return F.when(ok, _update(venue_symbol, _ts(d["E"], recv_ts), _seq(d["u"]), False, _levels(d["b"]), _levels(d["a"])))
 
 
-def okx_update(payload: Column, recv_ts: Column) -> Column:
+def okx_update(j: Column, payload: Column, recv_ts: Column) -> Column:
     """books5 snapshot from data[0]; frames with an event key, other channels or empty data are skipped."""
-    j = F.from_json(payload, f"struct<event:string,arg:struct<channel:string,instId:string>,"
-                             f"data:array<struct<bids:{LV},asks:{LV},ts:string,seqId:string>>>")
     first = F.get(j["data"], 0)
     ok = (j["event"].isNull() & (j["arg"]["channel"] == "books5") & (F.size(j["data"]) > 0)
           & first["bids"].isNotNull() & first["asks"].isNotNull() & ~F.contains(payload, F.lit('"event"')))
@@ -127,10 +141,8 @@ def okx_update(payload: Column, recv_ts: Column) -> Column:
                               True, _levels(first["bids"]), _levels(first["asks"])))
 
 
-def bybit_update(payload: Column, venue_symbol: Column, recv_ts: Column) -> Column:
+def bybit_update(j: Column, venue_symbol: Column, recv_ts: Column) -> Column:
     """REST seed (retCode 0 with result) replaces the book; orderbook.* topics are deltas."""
-    j = F.from_json(payload, f"struct<retCode:string,result:struct<b:{LV},a:{LV},ts:string,u:string>,"
-                             f"topic:string,data:struct<b:{LV},a:{LV},u:string,t:string>>")
     r, d = j["result"], j["data"]
     seed_ok = (j["retCode"] == "0") & r.isNotNull() & r["b"].isNotNull() & r["a"].isNotNull()
     delta_ok = j["topic"].startswith("orderbook.") & d.isNotNull() & d["b"].isNotNull() & d["a"].isNotNull()
@@ -142,10 +154,8 @@ def bybit_update(payload: Column, venue_symbol: Column, recv_ts: Column) -> Colu
                                     _levels(d["a"]))))
 
 
-def upbit_update(payload: Column, recv_ts: Column) -> Column:
+def upbit_update(j: Column, recv_ts: Column) -> Column:
     """Snapshot of orderbook_units: one bid and one ask per unit, zero or absent prices dropped."""
-    j = F.from_json(payload, "struct<type:string,code:string,timestamp:string,orderbook_units:"
-                             "array<struct<ask_price:string,bid_price:string,ask_size:string,bid_size:string>>>")
     units = j["orderbook_units"]
 
     def side(price, size):
@@ -157,8 +167,7 @@ def upbit_update(payload: Column, recv_ts: Column) -> Column:
                               side("bid_price", "bid_size"), side("ask_price", "ask_size")))
 
 
-def bithumb_update(payload: Column, recv_ts: Column) -> Column:
-    j = F.from_json(payload, f"struct<type:string,content:struct<symbol:string,datetime:string,bids:{LV},asks:{LV}>>")
+def bithumb_update(j: Column, recv_ts: Column) -> Column:
     c = j["content"]
     ok = (j["type"] == "orderbookdepth") & c.isNotNull() & (F.coalesce(F.length(c["symbol"]), F.lit(0)) > 0) \
         & c["bids"].isNotNull() & c["asks"].isNotNull()
@@ -166,10 +175,7 @@ def bithumb_update(payload: Column, recv_ts: Column) -> Column:
                               _levels(c["bids"]), _levels(c["asks"])))
 
 
-def coinone_update(payload: Column, recv_ts: Column) -> Column:
-    lv = "array<struct<price:string,qty:string>>"
-    j = F.from_json(payload, f"struct<response_type:string,channel:string,topic:struct<quote_currency:string,"
-                             f"target_currency:string>,data:struct<timestamp:string,bids:{lv},asks:{lv}>>")
+def coinone_update(j: Column, recv_ts: Column) -> Column:
     t, d = j["topic"], j["data"]
     ok = ((j["response_type"] == "DATA") & (j["channel"] == "ORDERBOOK") & t["target_currency"].isNotNull()
           & t["quote_currency"].isNotNull() & d["bids"].isNotNull() & d["asks"].isNotNull())
@@ -178,8 +184,7 @@ def coinone_update(payload: Column, recv_ts: Column) -> Column:
                               _obj_levels(d["asks"])))
 
 
-def korbit_update(payload: Column, recv_ts: Column) -> Column:
-    j = F.from_json(payload, f"struct<channel:string,data:struct<timestamp:string,bids:{LV},asks:{LV}>>")
+def korbit_update(j: Column, recv_ts: Column) -> Column:
     d = j["data"]
     ok = j["channel"].startswith("orderbook:") & d["bids"].isNotNull() & d["asks"].isNotNull()
     sym = F.substring(j["channel"], len("orderbook:") + 1, 1 << 20)
@@ -187,22 +192,37 @@ def korbit_update(payload: Column, recv_ts: Column) -> Column:
                               _levels(d["asks"])))
 
 
-def venue_update(exchange: Column, payload: Column, venue_symbol: Column, recv_ts: Column) -> Column:
-    """The decoded update of one frame of any venue (NULL when the frame carries none)."""
-    return (F.when(exchange == "binance", binance_update(payload, venue_symbol, recv_ts))
-            .when(exchange == "okx", okx_update(payload, recv_ts))
-            .when(exchange == "bybit", bybit_update(payload, venue_symbol, recv_ts))
-            .when(exchange == "upbit", upbit_update(payload, recv_ts))
-            .when(exchange == "bithumb", bithumb_update(payload, recv_ts))
-            .when(exchange == "coinone", coinone_update(payload, recv_ts))
-            .when(exchange == "korbit", korbit_update(payload, recv_ts)))
+def parse_frames(messages: DataFrame, exchanges=VENUES) -> DataFrame:
+    """Parse every frame once, with its venue's schema, into column `j_<venue>` (NULL for other venues)."""
+    ex = F.col("exchange")
+    return messages.select("msg_offset", "exchange", "venue_symbol", "recv_ts", "payload",
+                           *[F.when(ex == v, F.from_json("payload", FRAME_SCHEMAS[v])).alias(f"j_{v}")
+                             for v in exchanges])
+
+
+def venue_update(exchanges=VENUES) -> Column:
+    """The decoded update of a parsed frame of any venue (NULL when the frame carries none)."""
+    ex, vs, ts, payload = F.col("exchange"), F.col("venue_symbol"), F.col("recv_ts"), F.col("payload")
+    builders = {
+        "binance": lambda j: binance_update(j, vs, ts),
+        "okx": lambda j: okx_update(j, payload, ts),
+        "bybit": lambda j: bybit_update(j, vs, ts),
+        "upbit": lambda j: upbit_update(j, ts),
+        "bithumb": lambda j: bithumb_update(j, ts),
+        "coinone": lambda j: coinone_update(j, ts),
+        "korbit": lambda j: korbit_update(j, ts),
+    }
+    expr = None
+    for v in exchanges:
+        branch = builders[v](F.col(f"j_{v}"))
+        expr = F.when(ex == v, branch) if expr is None else expr.when(ex == v, branch)
+    return expr
 
 
 def decode_frames(messages: DataFrame, exchanges=VENUES) -> DataFrame:
     """Decoded updates of the given venues, in the common update schema, from one scan."""
-    m = messages.where(F.col("exchange").isin(*exchanges))
-    u = m.select("msg_offset", "exchange", "recv_ts",
-                 venue_update(F.col("exchange"), F.col("payload"), F.col("venue_symbol"), F.col("recv_ts")).alias("u"))
+    m = parse_frames(messages.where(F.col("exchange").isin(*exchanges)), exchanges)
+    u = m.select("msg_offset", "exchange", "recv_ts", venue_update(exchanges).alias("u"))
     u = u.where(F.col("u").isNotNull())
     return u.select("msg_offset", "exchange", *[F.col(f"u.{c}").alias(c) for c in UPDATE_FIELDS], "recv_ts") \
         .select(*UPDATE_COLUMNS)
@@ -335,11 +355,21 @@ def replay_delta_books(updates: DataFrame, depth: int = 20, width: int | None =
             .applyInPandas(make_chunk_replayer(depth), REPLAY_SCHEMA))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a batch DataFrame that a plan reads several times (streams pass through)."""
+    if df.isStreaming:
+        return df
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def replay_books(updates: DataFrame, depth: int = 20, width: int | None = None) -> DataFrame:
     """Top `depth` levels of every book after every update; bybit seeds change the book but emit no row.
 
-    Rows keep the frame's venue_symbol next to the unified symbol.
+    Rows keep the frame's venue_symbol next to the unified symbol. A batch input is
+    checkpointed first, since the replay reads it several times.
     """
+    updates = materialize(updates)
     snap = snapshot_tops(updates.where(~F.col("exchange").isin(*DELTA_VENUES)), depth)
     delta = replay_delta_books(updates.where(F.col("exchange").isin(*DELTA_VENUES)), depth, width)
     delta = delta.where(~((F.col("exchange") == "bybit") & F.col("is_snapshot"))).drop("is_snapshot")
