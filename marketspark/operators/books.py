@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from marketspark.functions import series
 from marketspark.functions.book_state import make_chunk_replayer
 from marketspark.functions.columns import epoch_ms_to_ts, to_number
-from marketspark.session import checkpoint_root
+from marketspark.session import materialize, spread_small_input
 
 KOREAN_VENUES = ("upbit", "bithumb", "coinone", "korbit")
 DELTA_VENUES = ("binance", "bybit")
@@ -221,7 +221,7 @@ def venue_update(exchanges=VENUES) -> Column:
 
 def decode_frames(messages: DataFrame, exchanges=VENUES) -> DataFrame:
     """Decoded updates of the given venues, in the common update schema, from one scan."""
-    m = parse_frames(messages.where(F.col("exchange").isin(*exchanges)), exchanges)
+    m = parse_frames(spread_small_input(messages.where(F.col("exchange").isin(*exchanges))), exchanges)
     u = m.select("msg_offset", "exchange", "recv_ts", venue_update(exchanges).alias("u"))
     u = u.where(F.col("u").isNotNull())
     return u.select("msg_offset", "exchange", *[F.col(f"u.{c}").alias(c) for c in UPDATE_FIELDS], "recv_ts") \
@@ -355,14 +355,6 @@ def replay_delta_books(updates: DataFrame, depth: int = 20, width: int | None =
             .applyInPandas(make_chunk_replayer(depth), REPLAY_SCHEMA))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint a batch DataFrame that a plan reads several times (streams pass through)."""
-    if df.isStreaming:
-        return df
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
-
-
 def replay_books(updates: DataFrame, depth: int = 20, width: int | None = None) -> DataFrame:
     """Top `depth` levels of every book after every update; bybit seeds change the book but emit no row.
 

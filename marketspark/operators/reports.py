@@ -43,10 +43,9 @@ def table_summary(bars: DataFrame, timeframe: str | None = None) -> DataFrame:
     syms = b.select("symbol").distinct()
     counts = b.agg(F.count(F.lit(1)).alias("rows"), F.min("timestamp").alias("first_ts"),
                    F.max("timestamp").alias("last_ts"))
-    lst = syms.agg(F.count(F.lit(1)).alias("symbols"),
-                   F.coalesce(F.sort_array(F.collect_list("symbol")), F.array().cast("array<string>"))
-                   .alias("symbol_list"))
-    return counts.crossJoin(lst).select("rows", "symbols", "symbol_list", "first_ts", "last_ts")
+    n_syms = syms.agg(F.count(F.lit(1))).scalar()
+    lst = syms.agg(F.coalesce(F.sort_array(F.collect_list("symbol")), F.array().cast("array<string>"))).scalar()
+    return counts.select("rows", n_syms.alias("symbols"), lst.alias("symbol_list"), "first_ts", "last_ts")
 
 
 def bar_count_leaders(bars: DataFrame, k: int = 10) -> DataFrame:
@@ -127,3 +126,11 @@ def resample_bars(bars: DataFrame, source: str = "1min", target: str = "1hour")
         F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("bars"))
     return agg.select("symbol", F.lit(target).alias("timeframe"), F.col("_bucket").alias("timestamp"),
                       "open", "high", "low", "close", F.col("volume").cast("long"), "bars")
+
+
+def top_k(df: DataFrame, by, k: int, ascending: bool = False, tie_break=("symbol",)) -> DataFrame:
+    """Leaderboard: the k rows with the largest (or smallest) `by`, ties broken by `tie_break`, with rn."""
+    key = F.col(by) if isinstance(by, str) else by
+    order = [key.asc_nulls_last() if ascending else key.desc_nulls_last(), *[F.col(c).asc() for c in tie_break]]
+    top = df.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rn"), *df.columns)

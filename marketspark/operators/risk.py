@@ -223,32 +223,28 @@ def rolling_statistics(daily: DataFrame, windows=(30, 90, 252)) -> DataFrame:
 
     Mean, sample deviation, Sharpe ratio, 5th percentile (linear interpolation),
     population skewness and excess kurtosis, and the largest drawdown of close
-    within the frame.
+    within the frame. All window lengths are computed in one sorted pass over the
+    framed rows, then unpivoted to one row per window length.
     """
     longest = max(windows)
     f = series.framed(daily.select("symbol", "timestamp", "pos", "r", "close"), "pos", before=longest - 1)
-    outs = []
+    per_window = []
     for n in windows:
         w = series.frame_window(["symbol"], "pos", n - 1)
-        g = (f.withColumn("_cnt", F.count("r").over(w)).withColumn("mean_return", F.avg("r").over(w))
-             .withColumn("std_dev", F.stddev_samp("r").over(w))
-             .withColumn("_sdp", F.stddev_pop("r").over(w))
-             .withColumn("var_95", F.percentile("r", F.lit(0.05)).over(w))
-             .withColumn("skewness", F.skewness("r").over(w)).withColumn("kurtosis", F.kurtosis("r").over(w))
-             .withColumn("_closes", F.collect_list("close").over(w)))
-        g = series.unframe(g).where(F.col("_cnt") == n)
+        closes = F.collect_list("close").over(w)
         dd = F.aggregate(
-            "_closes", F.struct(F.lit(None).cast("double").alias("peak"), F.lit(0.0).alias("dd")),
+            closes, F.struct(F.lit(None).cast("double").alias("peak"), F.lit(0.0).alias("dd")),
             lambda acc, c: F.struct(
                 F.greatest(acc["peak"], c).alias("peak"),
                 F.least(acc["dd"], c / F.greatest(acc["peak"], c) - 1).alias("dd")))["dd"]
-        outs.append(g.select(
-            "symbol", "timestamp", F.lit(n).alias("window_days"), "mean_return", "std_dev",
-            F.when(F.col("std_dev") > 0, F.col("mean_return") / F.col("std_dev") * SQRT_252).alias("sharpe_ratio"),
-            "var_95", F.when(F.col("_sdp") > 0, F.col("skewness")).alias("skewness"),
-            F.when(F.col("_sdp") > 0, F.col("kurtosis")).alias("kurtosis"), dd.alias("max_drawdown")))
-    out = outs[0]
-    for o in outs[1:]:
-        out = out.unionByName(o)
-    return out
-
+        mean, sd, sdp = F.avg("r").over(w), F.stddev_samp("r").over(w), F.stddev_pop("r").over(w)
+        full = F.count("r").over(w) == n
+        per_window.append(F.when(full, F.struct(
+            F.lit(n).alias("window_days"), mean.alias("mean_return"), sd.alias("std_dev"),
+            F.when(sd > 0, mean / sd * SQRT_252).alias("sharpe_ratio"),
+            F.percentile("r", F.lit(0.05)).over(w).alias("var_95"),
+            F.when(sdp > 0, F.skewness("r").over(w)).alias("skewness"),
+            F.when(sdp > 0, F.kurtosis("r").over(w)).alias("kurtosis"), dd.alias("max_drawdown"))))
+    g = series.unframe(f.select("symbol", "timestamp", "_blk", "_halo", F.array(*per_window).alias("_stats")))
+    g = g.select("symbol", "timestamp", F.explode("_stats").alias("s")).where(F.col("s").isNotNull())
+    return g.select("symbol", "timestamp", "s.*")
\ No newline at end of file

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marketspark.operators import events, funds as fund_ops, pairs, reports, risk
 from marketspark.sources.bars import canonical_bars, daily_series, with_bar_returns
+from marketspark.session import materialize
 from marketspark.sources.tables import read_table
 
 
@@ -17,6 +18,11 @@ def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_series(read_table(spark, data_dir, "bars"))
 
 
+def _daily_reused(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily series checkpointed once, for jobs that read it many times."""
+    return materialize(_daily(spark, data_dir))
+
+
 def _canonical(spark: SparkSession, data_dir: str) -> DataFrame:
     return canonical_bars(read_table(spark, data_dir, "bars"))
 
@@ -135,7 +141,7 @@ def pair_half_life(spark, data_dir, min_obs: int = 30):
 
 
 def pair_signals(spark, data_dir, min_corr=0.7, min_z=1.5, max_half_life=30, min_obs=30):
-    return pairs.pair_signals(_daily(spark, data_dir), min_corr, min_z, max_half_life, min_obs)
+    return pairs.pair_signals(_daily_reused(spark, data_dir), min_corr, min_z, max_half_life, min_obs)
 
 
 def rolling_correlation(spark, data_dir, windows=(30, 90, 252)):
@@ -150,7 +156,7 @@ def correlated_pair_prices(spark, data_dir, min_corr: float = 0.9):
 
 def bars_with_metrics(spark, data_dir, benchmark: str = "SPY"):
     """Daily bars of symbols that have both a beta row and a volatility row, with those metrics."""
-    daily = _daily(spark, data_dir)
+    daily = _daily_reused(spark, data_dir)
     b = risk.beta(daily, benchmark).select("symbol", "beta", "r_squared")
     v = risk.volatility_metrics(daily).select("symbol", "annual_volatility_pct", "sharpe_ratio")
     # One row per symbol on both sides; adaptive execution broadcasts them when small.
@@ -161,7 +167,7 @@ def bars_with_metrics(spark, data_dir, benchmark: str = "SPY"):
 
 def master_view(spark, data_dir, since="2026-12-01 00:00:00", limit: int = 100, benchmark: str = "SPY"):
     """Recent daily bars with beta, volatility and correlation to the benchmark, newest first."""
-    daily = _daily(spark, data_dir)
+    daily = _daily_reused(spark, data_dir)
     b = risk.beta(daily, benchmark).select("symbol", "beta", "r_squared")
     v = risk.volatility_metrics(daily).select("symbol", "annual_volatility_pct", "sharpe_ratio")
     c = pairs.correlation_pairs(daily).where((F.col("symbol1") == benchmark) | (F.col("symbol2") == benchmark))
@@ -179,7 +185,7 @@ def master_view(spark, data_dir, since="2026-12-01 00:00:00", limit: int = 100,
 def screen_symbols(spark, data_dir, max_fee=None, index=None, min_beta=None, max_beta=None, min_r_squared=None,
                    min_sharpe=None, max_volatility=None, benchmark: str = "SPY"):
     """Symbols passing every given bound on fee, index, beta, R squared, Sharpe ratio and volatility."""
-    daily = _daily(spark, data_dir)
+    daily = _daily_reused(spark, data_dir)
     syms = daily.select("symbol").distinct()
     b = risk.beta(daily, benchmark).select("symbol", "beta", "r_squared")
     v = risk.volatility_metrics(daily).select("symbol", "annual_volatility_pct", "sharpe_ratio")
@@ -208,7 +214,7 @@ def screen_symbols(spark, data_dir, max_fee=None, index=None, min_beta=None, max
 
 def analytics_summary(spark, data_dir, benchmark: str = "SPY"):
     """One-row overview: symbols, date range, mean beta and counts of alphas, correlations, signals, events."""
-    daily = _daily(spark, data_dir)
+    daily = _daily_reused(spark, data_dir)
     base = daily.agg(F.countDistinct("symbol").alias("symbols"), F.to_date(F.min("timestamp")).alias("first_date"),
                      F.to_date(F.max("timestamp")).alias("last_date"))
     pairs_m = risk.align_with_benchmark(daily, benchmark)
@@ -217,16 +223,15 @@ def analytics_summary(spark, data_dir, benchmark: str = "SPY"):
     b = b.where(F.col("n") >= 20).select(
         F.when(F.col("var_m") > 0, F.col("cov") / F.col("var_m")).otherwise(F.lit(0.0)).alias("beta"))
     has_bench = daily.where(F.col("symbol") == benchmark).select(F.lit(1.0).alias("beta")).limit(1)
-    avg_beta = b.unionByName(has_bench).agg(F.avg("beta").alias("avg_beta"))
-    alphas = risk.capm(daily, benchmark).agg(F.count_if(F.col("alpha") > 0).alias("positive_alphas"))
-    high = pairs.high_correlation_pairs(daily).agg(F.count(F.lit(1)).alias("high_correlations"))
-    sig = pairs.pair_signals(daily).agg(F.count(F.lit(1)).alias("signals"))
-    ev = events.significant_events(daily).agg(F.count(F.lit(1)).alias("events"))
-    # Every side is a one-row aggregate, so these cross joins pair single rows.
-    out = base.crossJoin(avg_beta).crossJoin(alphas).crossJoin(high).crossJoin(sig).crossJoin(ev)
-    return out.select(F.col("symbols").cast("long"), "first_date", "last_date", "avg_beta",
-                      F.col("positive_alphas").cast("long"), F.col("high_correlations").cast("long"),
-                      F.col("signals").cast("long"), F.col("events").cast("long"))
+    avg_beta = b.unionByName(has_bench).agg(F.avg("beta")).scalar()
+    alphas = risk.capm(daily, benchmark).agg(F.count_if(F.col("alpha") > 0)).scalar()
+    high = pairs.high_correlation_pairs(daily).agg(F.count(F.lit(1))).scalar()
+    sig = pairs.pair_signals(daily).agg(F.count(F.lit(1))).scalar()
+    ev = events.significant_events(daily).agg(F.count(F.lit(1))).scalar()
+    # Each count is a one-row scalar subquery attached to the one-row base aggregate.
+    return base.select(F.col("symbols").cast("long"), "first_date", "last_date", avg_beta.alias("avg_beta"),
+                       alphas.cast("long").alias("positive_alphas"), high.cast("long").alias("high_correlations"),
+                       sig.cast("long").alias("signals"), ev.cast("long").alias("events"))
 
 
 # Table reports -----------------------------------------------------------------------

@@ -161,3 +161,161 @@ SELECT symbol, CAST(date_trunc('month', ts) AS DATE) AS month,
        min(CASE WHEN isnan(low) THEN NULL ELSE low END) AS month_low, count(*) AS bars
 FROM daily GROUP BY 1, 2
 """
+
+WITH_RETURNS_SQL = CANONICAL_BARS_CTE + """
+, l AS (SELECT symbol, timeframe, ts, close,
+               lag(close) OVER (PARTITION BY symbol, timeframe ORDER BY ts) AS prev FROM canon)
+SELECT symbol, timeframe, ts AS "timestamp", close,
+       CASE WHEN close > 0 AND prev > 0 THEN close / prev - 1 END AS returns,
+       CASE WHEN close > 0 AND prev > 0 THEN ln(close / prev) END AS log_returns
+FROM l
+"""
+
+LAST_N_BARS_SQL = CANONICAL_BARS_CTE + """
+SELECT symbol, CAST(rn AS INTEGER) AS rn, ts AS "timestamp", open, high, low, close, volume FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) AS rn FROM canon WHERE timeframe = '1day'
+) WHERE rn <= 5
+"""
+
+LATEST_MARKET_PRICES_SQL = CANONICAL_BARS_CTE + """
+SELECT symbol, ts AS "timestamp", open, high, low, close, volume FROM canon
+WHERE timeframe = '1day' AND ts = (SELECT max(ts) FROM canon WHERE timeframe = '1day')
+"""
+
+LATEST_SYMBOL_PRICES_SQL = CANONICAL_BARS_CTE + """
+SELECT symbol, ts AS "timestamp", open, high, low, close, volume FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) AS rn FROM canon WHERE timeframe = '1day'
+) WHERE rn = 1
+"""
+
+RECORD_COUNTS_SQL = CANONICAL_BARS_CTE + """
+, c AS (SELECT symbol, timeframe,
+               CASE WHEN asset_class IS NULL OR lower(asset_class) = 'n/a' THEN 'N/A' ELSE lower(asset_class) END AS ac
+        FROM canon)
+SELECT 'total' AS level, NULL AS asset_class, NULL AS timeframe, NULL AS symbol, count(*) AS records FROM c
+UNION ALL SELECT 'asset_class', ac, NULL, NULL, count(*) FROM c GROUP BY ac
+UNION ALL SELECT 'timeframe', NULL, timeframe, NULL, count(*) FROM c GROUP BY timeframe
+UNION ALL SELECT 'symbol_timeframe', NULL, timeframe, symbol, count(*) FROM c GROUP BY symbol, timeframe
+"""
+
+BAR_COUNT_LEADERS_SQL = CANONICAL_BARS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY records DESC, symbol) AS INTEGER) AS rn, symbol, records FROM (
+  SELECT symbol, count(*) AS records FROM canon GROUP BY symbol
+) ORDER BY records DESC, symbol LIMIT 10
+"""
+
+TOP_MOVES_SQL = DAILY_BARS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY abs(r) DESC, symbol, ts) AS INTEGER) AS rn, symbol, CAST(ts AS DATE) AS date,
+       r, 100 * r AS return_pct, close
+FROM daily WHERE r IS NOT NULL ORDER BY abs(r) DESC, symbol, ts LIMIT 10
+"""
+
+VOLUME_SPIKES_SQL = DAILY_BARS_CTE + """
+, a AS (SELECT symbol, avg(volume) AS avg_volume FROM daily GROUP BY symbol)
+SELECT CAST(row_number() OVER (ORDER BY d.volume DESC, d.symbol, d.ts) AS INTEGER) AS rn, d.symbol, d.ts AS "timestamp",
+       d.volume, a.avg_volume, d.volume / a.avg_volume AS ratio
+FROM daily d JOIN a USING (symbol) WHERE d.volume > 2 * a.avg_volume
+ORDER BY d.volume DESC, d.symbol, d.ts LIMIT 20
+"""
+
+PRICE_VOLUME_STATS_SQL = DAILY_BARS_CTE + """
+SELECT symbol, count(*) AS bars, avg(close) AS avg_close, stddev_samp(close) AS std_close, min(close) AS min_close,
+       max(close) AS max_close, max(close) - min(close) AS close_range, CAST(sum(volume) AS BIGINT) AS total_volume,
+       avg(volume) AS avg_volume, stddev_samp(close) * sqrt(252) * 100 AS close_std_annualized_pct
+FROM daily GROUP BY symbol
+"""
+
+MONTHLY_METRICS_SQL = DAILY_BARS_CTE + """
+, a AS (SELECT symbol, count(*) AS bars, stddev_samp(r) FILTER (WHERE pos > n - 21) AS sd_tail, stddev_samp(r) AS sd,
+               avg(volume) AS av, arg_max(close, ts) AS last, max(close) FILTER (WHERE pos = n - 20) AS base
+        FROM daily GROUP BY symbol)
+SELECT symbol, bars,
+       CASE WHEN bars >= 20 THEN sd_tail * sqrt(252) * 100 END AS volatility_monthly_pct,
+       CASE WHEN bars >= 20 THEN sd * sqrt(252) * 100 END AS volatility_annual_pct,
+       CASE WHEN bars >= 20 THEN CAST(trunc(av) AS BIGINT) END AS avg_volume,
+       CASE WHEN bars >= 20 THEN last END AS latest_price,
+       CASE WHEN bars >= 20 THEN CASE WHEN bars > 21 THEN (last / base - 1) * 100 ELSE 0 END END AS price_change_1m_pct
+FROM a
+"""
+
+PERFORMANCE_METRICS_SQL = DAILY_BARS_CTE + """
+, a AS (SELECT symbol, count(*) AS bars, stddev_samp(r) AS sd, avg(r) AS mu, avg(volume) AS avg_volume,
+               max(CASE WHEN isnan(high) THEN NULL ELSE high END) - min(CASE WHEN isnan(low) THEN NULL ELSE low END)
+                 AS price_range,
+               arg_min(close, ts) AS first, arg_max(close, ts) AS last
+        FROM daily GROUP BY symbol)
+SELECT symbol, bars, sd * sqrt(252) AS volatility, avg_volume, price_range, (last - first) / first AS total_return,
+       CASE WHEN sd > 0 THEN mu * 252 / (sd * sqrt(252)) ELSE 0 END AS sharpe_ratio
+FROM a WHERE bars >= 30
+"""
+
+LATEST_VOLATILITY_SQL = DAILY_BARS_CTE + """
+, a AS (SELECT symbol, count(r) FILTER (WHERE pos > n - 252) AS c, stddev_samp(r) FILTER (WHERE pos > n - 252) AS sd,
+               max(ts) AS t1 FROM daily GROUP BY symbol)
+SELECT symbol, CASE WHEN c = 252 THEN round(sd * sqrt(252), 4) END AS latest_volatility,
+       CASE WHEN c = 252 THEN CAST(t1 AS DATE) END AS as_of_date
+FROM a
+"""
+
+HIGH_CORRELATION_PAIRS_SQL = DAILY_BARS_CTE + """
+, p AS (SELECT a.symbol AS symbol1, b.symbol AS symbol2, a.r AS x, b.r AS y
+        FROM daily a JOIN daily b ON a.ts = b.ts AND a.symbol < b.symbol
+        WHERE a.r IS NOT NULL AND b.r IS NOT NULL),
+c AS (SELECT symbol1, symbol2,
+             CASE WHEN stddev_samp(x) > 0 AND stddev_samp(y) > 0
+                  THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS correlation,
+             CAST(count(*) AS INTEGER) AS observations
+      FROM p GROUP BY symbol1, symbol2)
+SELECT * FROM c WHERE abs(correlation) > 0.8
+"""
+
+PAIR_SPREAD_SQL = DAILY_BARS_CTE + """
+, p AS (SELECT a.symbol AS symbol1, b.symbol AS symbol2, a.ts, a.close AS x, b.close AS y, a.close / b.close AS ratio
+        FROM daily a JOIN daily b ON a.ts = b.ts AND a.symbol < b.symbol),
+s AS (SELECT symbol1, symbol2, count(*) AS n,
+             CASE WHEN stddev_samp(x) > 0 AND stddev_samp(y) > 0
+                  THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS price_correlation,
+             avg(ratio) AS mean_ratio, stddev_samp(ratio) AS std_ratio, arg_max(ratio, ts) AS current_ratio
+      FROM p GROUP BY symbol1, symbol2)
+SELECT symbol1, symbol2, CAST(n AS INTEGER) AS observations, price_correlation, mean_ratio, std_ratio, current_ratio,
+       CASE WHEN std_ratio <> 0 THEN (current_ratio - mean_ratio) / std_ratio ELSE 0 END AS z_score
+FROM s WHERE n >= 30
+"""
+
+EVENT_CONTEXT_SQL = DAILY_BARS_CTE + """
+SELECT e.symbol, CAST(e.ts AS DATE) AS event_date, e.r AS event_return, CAST(b.ts AS DATE) AS bar_date,
+       CAST(date_diff('day', CAST(e.ts AS DATE), CAST(b.ts AS DATE)) AS INTEGER) AS day_offset, b.close, b.r
+FROM daily e JOIN daily b ON e.symbol = b.symbol
+  AND CAST(b.ts AS DATE) BETWEEN CAST(e.ts AS DATE) - INTERVAL 5 DAY AND CAST(e.ts AS DATE) + INTERVAL 5 DAY
+WHERE abs(e.r) > 0.03
+"""
+
+INTEGRITY_REPORT_SQL = CANONICAL_BARS_CTE + """
+, f AS (SELECT *, open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL AS present FROM canon)
+SELECT symbol, count(*) AS total_records,
+       count(*) FILTER (WHERE present AND open > 0 AND high > 0 AND low > 0 AND close > 0) AS valid_prices,
+       count(*) FILTER (WHERE volume >= 0) AS valid_volumes,
+       count(*) FILTER (WHERE present AND high >= greatest(open, close) AND low <= least(open, close)) AS valid_ohlc,
+       100.0 * count(*) FILTER (WHERE present AND open > 0 AND high > 0 AND low > 0 AND close > 0) / count(*)
+         AS price_rate,
+       100.0 * count(*) FILTER (WHERE volume >= 0) / count(*) AS volume_rate,
+       100.0 * count(*) FILTER (WHERE present AND high >= greatest(open, close) AND low <= least(open, close))
+         / count(*) AS ohlc_rate,
+       avg(close) AS avg_close, min(volume) AS min_volume, max(volume) AS max_volume
+FROM f GROUP BY symbol
+"""
+
+FUND_SCORECARD_SQL = DAILY_BARS_CTE + """
+, f AS (SELECT upper(trim(symbol)) AS symbol, expense_ratio, index_tracked FROM funds
+        WHERE expense_ratio IS NOT NULL AND index_tracked IS NOT NULL),
+a AS (SELECT d.symbol, round_even(stddev_samp(r), 4) AS volatility_daily, round_even(avg(r), 4) AS avg_daily_return,
+             round_even(avg(volume), 4) AS avg_volume, round_even(arg_min(close, ts), 4) AS first_price,
+             round_even(arg_max(close, ts), 4) AS last_price
+      FROM daily d JOIN f USING (symbol) GROUP BY d.symbol),
+s AS (SELECT a.symbol, f.index_tracked, f.expense_ratio, volatility_daily, avg_daily_return, avg_volume, first_price,
+             last_price, volatility_daily * sqrt(252) AS volatility_annual, avg_daily_return * 252 AS annual_return,
+             (last_price / first_price - 1) * 100 AS total_return,
+             volatility_daily * sqrt(252) / (f.expense_ratio + 0.01) AS score
+      FROM a JOIN f USING (symbol))
+SELECT CAST(row_number() OVER (ORDER BY score DESC NULLS LAST, symbol) AS INTEGER) AS rn, * FROM s
+"""

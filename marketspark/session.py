@@ -69,3 +69,30 @@ def run_folder(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file://"):
         os.makedirs(path.replace("file://", ""), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Checkpoint a batch DataFrame that a plan reads several times, cutting its lineage.
+
+    The data lands in the shared checkpoint folder, so it survives lost executors.
+    Streaming DataFrames pass through unchanged.
+    """
+    if df.isStreaming:
+        return df
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
+def spread_small_input(df):
+    """Round-robin a batch scan that has fewer splits than the session has cores.
+
+    A landed table stored as one large row group reads as a single task; parsing it
+    then uses one core. Large tables already have many splits and pass through
+    unchanged, as do streams.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

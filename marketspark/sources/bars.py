@@ -29,8 +29,15 @@ VALUE_COLS = ["open", "high", "low", "close", "adj_close", "volume", "asset_clas
 
 def first_loaded(df: DataFrame, keys: list[str], values: list[str],
                  order: tuple[str, ...] = ("inserted_at", "source_file")) -> DataFrame:
-    """One row per key: the row with the smallest `order` tuple (ties broken by the values themselves)."""
-    picked = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in values])).alias("_w")
+    """One row per key: the row with the smallest `order` tuple.
+
+    Rows that tie on `order` (the same file loaded twice, one copy damaged) go to the
+    copy with fewer missing values, then to the smallest values, so the choice never
+    depends on row order.
+    """
+    missing = sum((F.col(c).isNull().cast("int") for c in values), F.lit(0))
+    picked = F.min(F.struct(*[F.col(c) for c in order], missing.alias("_missing"),
+                            *[F.col(c) for c in values])).alias("_w")
     out = df.groupBy(*keys).agg(picked)
     return out.select(*keys, *[F.col("_w")[c].alias(c) for c in (*order, *values)])
 

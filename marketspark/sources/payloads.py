@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.columns import epoch_ms_to_ts, norm_symbol, to_long_trunc, to_number
+from marketspark.session import spread_small_input
 
 ENVELOPE = "historical-price-full"
 CHART_PREFIX = "historical-chart/"
@@ -51,9 +52,10 @@ def map_kline_timeframe(c) -> F.Column:
 
 def decode_bar_envelopes(payloads: DataFrame) -> DataFrame:
     """One row per element of `historical` in status-200 daily envelopes."""
-    p = payloads.where((F.col("endpoint") == ENVELOPE) & (F.col("status_code") == 200) & is_object(F.col("body")))
-    p = p.select("payload_id", "fetched_at", F.col("symbol").alias("req_symbol"),
-                 F.from_json("body", ENVELOPE_SCHEMA).alias("j"))
+    # Malformed bodies parse to NULL fields and yield no bars, so each body is parsed once.
+    p = spread_small_input(payloads.where((F.col("endpoint") == ENVELOPE) & (F.col("status_code") == 200)))
+    p = p.where(F.ltrim("body").startswith("{")).select(
+        "payload_id", "fetched_at", F.col("symbol").alias("req_symbol"), F.from_json("body", ENVELOPE_SCHEMA).alias("j"))
     e = p.select("payload_id", "fetched_at", "req_symbol", F.col("j.symbol").alias("body_symbol"),
                  F.explode("j.historical").alias("b")).where(F.col("b").isNotNull())
     return e.select(
@@ -69,10 +71,10 @@ def decode_bar_envelopes(payloads: DataFrame) -> DataFrame:
 
 def decode_bar_arrays(payloads: DataFrame) -> DataFrame:
     """One row per object in status-200 intraday chart arrays; the symbol comes from the request."""
-    p = payloads.where(F.col("endpoint").isin(CHART_PREFIX + "1hour", CHART_PREFIX + "1min")
-                       & (F.col("status_code") == 200) & is_array(F.col("body")))
-    e = p.select("payload_id", "symbol", "endpoint",
-                 F.explode(F.from_json("body", "array<string>")).alias("raw"))
+    p = spread_small_input(payloads.where(F.col("endpoint").isin(CHART_PREFIX + "1hour", CHART_PREFIX + "1min")
+                                          & (F.col("status_code") == 200)))
+    e = p.where(F.ltrim("body").startswith("[")).select(
+        "payload_id", "symbol", "endpoint", F.explode(F.from_json("body", "array<string>")).alias("raw"))
     e = e.where(F.ltrim("raw").startswith("{")).withColumn("b", F.from_json("raw", CHART_SCHEMA))
     return e.select(
         "payload_id", norm_symbol("symbol").alias("symbol"),
@@ -84,8 +86,9 @@ def decode_bar_arrays(payloads: DataFrame) -> DataFrame:
 
 def decode_klines(payloads: DataFrame) -> DataFrame:
     """One row per kline (array of at least 6 values): open time in ms, then OHLCV."""
-    p = payloads.where((F.col("endpoint") == KLINES) & (F.col("status_code") == 200) & is_array(F.col("body")))
-    e = p.select("payload_id", "symbol", "timeframe", F.explode(F.from_json("body", "array<string>")).alias("raw"))
+    p = spread_small_input(payloads.where((F.col("endpoint") == KLINES) & (F.col("status_code") == 200)))
+    e = p.where(F.ltrim("body").startswith("[")).select(
+        "payload_id", "symbol", "timeframe", F.explode(F.from_json("body", "array<string>")).alias("raw"))
     e = e.where(F.ltrim("raw").startswith("[")).withColumn("v", F.from_json("raw", "array<string>"))
     e = e.where(F.size("v") >= 6)
     return e.select(
