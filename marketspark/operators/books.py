@@ -222,8 +222,10 @@ def venue_update(exchanges=VENUES) -> Column:
 def decode_frames(messages: DataFrame, exchanges=VENUES) -> DataFrame:
     """Decoded updates of the given venues, in the common update schema, from one scan."""
     m = parse_frames(spread_small_input(messages.where(F.col("exchange").isin(*exchanges))), exchanges)
-    u = m.select("msg_offset", "exchange", "recv_ts", venue_update(exchanges).alias("u"))
-    u = u.where(F.col("u").isNotNull())
+    # Frames without an update are dropped by exploding a 0- or 1-element array rather than by a
+    # filter, which the optimizer would push below the parse and evaluate once per referenced field.
+    u = m.select("msg_offset", "exchange", "recv_ts",
+                 F.explode(F.array_compact(F.array(venue_update(exchanges)))).alias("u"))
     return u.select("msg_offset", "exchange", *[F.col(f"u.{c}").alias(c) for c in UPDATE_FIELDS], "recv_ts") \
         .select(*UPDATE_COLUMNS)
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketspark.functions.columns import SQRT_252, TRADING_DAYS, pearson
+from marketspark.functions.columns import SQRT_252, TRADING_DAYS, nan_to_null, pearson
+from marketspark.functions.rolling_frames import ROLLING_STATS_SCHEMA, make_rolling_stats
 from marketspark.functions import series
 
 ANNUAL = SQRT_252 * 100
@@ -223,28 +224,13 @@ def rolling_statistics(daily: DataFrame, windows=(30, 90, 252)) -> DataFrame:
 
     Mean, sample deviation, Sharpe ratio, 5th percentile (linear interpolation),
     population skewness and excess kurtosis, and the largest drawdown of close
-    within the frame. All window lengths are computed in one sorted pass over the
-    framed rows, then unpivoted to one row per window length.
+    within the frame. Rows are cut into position blocks with a halo of the previous
+    `max(windows) - 1` rows; each block is evaluated with vectorised numpy over its
+    matrix of frames (`functions.rolling_frames`), since Spark would re-read every
+    long sliding frame row by row.
     """
     longest = max(windows)
     f = series.framed(daily.select("symbol", "timestamp", "pos", "r", "close"), "pos", before=longest - 1)
-    per_window = []
-    for n in windows:
-        w = series.frame_window(["symbol"], "pos", n - 1)
-        closes = F.collect_list("close").over(w)
-        dd = F.aggregate(
-            closes, F.struct(F.lit(None).cast("double").alias("peak"), F.lit(0.0).alias("dd")),
-            lambda acc, c: F.struct(
-                F.greatest(acc["peak"], c).alias("peak"),
-                F.least(acc["dd"], c / F.greatest(acc["peak"], c) - 1).alias("dd")))["dd"]
-        mean, sd, sdp = F.avg("r").over(w), F.stddev_samp("r").over(w), F.stddev_pop("r").over(w)
-        full = F.count("r").over(w) == n
-        per_window.append(F.when(full, F.struct(
-            F.lit(n).alias("window_days"), mean.alias("mean_return"), sd.alias("std_dev"),
-            F.when(sd > 0, mean / sd * SQRT_252).alias("sharpe_ratio"),
-            F.percentile("r", F.lit(0.05)).over(w).alias("var_95"),
-            F.when(sdp > 0, F.skewness("r").over(w)).alias("skewness"),
-            F.when(sdp > 0, F.kurtosis("r").over(w)).alias("kurtosis"), dd.alias("max_drawdown"))))
-    g = series.unframe(f.select("symbol", "timestamp", "_blk", "_halo", F.array(*per_window).alias("_stats")))
-    g = g.select("symbol", "timestamp", F.explode("_stats").alias("s")).where(F.col("s").isNotNull())
-    return g.select("symbol", "timestamp", "s.*")
\ No newline at end of file
+    out = f.groupBy("symbol", "_blk").applyInPandas(make_rolling_stats(tuple(windows)), ROLLING_STATS_SCHEMA)
+    stats = ["mean_return", "std_dev", "sharpe_ratio", "var_95", "skewness", "kurtosis", "max_drawdown"]
+    return out.select("symbol", "timestamp", "window_days", *[nan_to_null(c).alias(c) for c in stats])
\ No newline at end of file

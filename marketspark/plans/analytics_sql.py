@@ -8,15 +8,28 @@ bounded-slice technique the Spark jobs use.
 
 # Daily bars: 1day rows with a finite close above 0, first-loaded row per (symbol, timestamp),
 # with the simple return r against the previous daily close.
+# First-loaded row per key; copies that tie on load time and file go to the one with fewer
+# missing values, then to the smallest values (NULL first), as the Spark jobs do.
+TIE_BREAK = """inserted_at, source_file,
+    (open IS NULL)::INT + (high IS NULL)::INT + (low IS NULL)::INT + (close IS NULL)::INT
+      + (adj_close IS NULL)::INT + (volume IS NULL)::INT + (asset_class IS NULL)::INT
+      + (index_membership IS NULL)::INT + (data_source IS NULL)::INT,
+    open NULLS FIRST, high NULLS FIRST, low NULLS FIRST, close NULLS FIRST, adj_close NULLS FIRST,
+    volume NULLS FIRST, asset_class NULLS FIRST, index_membership NULLS FIRST, data_source NULLS FIRST"""
+
 DAILY_BARS_CTE = """
 WITH src AS (
-  SELECT upper(trim(symbol)) AS symbol, "timestamp" AS ts, open, high, low, close, volume,
-         inserted_at, source_file
+  SELECT upper(trim(symbol)) AS symbol, "timestamp" AS ts,
+         CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+         CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+         CASE WHEN isnan(low) THEN NULL ELSE low END AS low, close,
+         CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS adj_close, volume,
+         asset_class, index_membership, data_source, inserted_at, source_file
   FROM bars
   WHERE lower(trim(timeframe)) = '1day' AND symbol IS NOT NULL AND isfinite(close) AND close > 0
 ), dedup AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY symbol, ts ORDER BY inserted_at, source_file) AS rn FROM src
+    SELECT *, row_number() OVER (PARTITION BY symbol, ts ORDER BY """ + TIE_BREAK + """) AS rn FROM src
   ) WHERE rn = 1
 ), daily AS (
   SELECT *, close / lag(close) OVER (PARTITION BY symbol ORDER BY ts) - 1 AS r,
@@ -34,11 +47,12 @@ WITH src AS (
          CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
          CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
          CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
-         volume, asset_class, inserted_at, source_file
+         CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS adj_close,
+         volume, asset_class, index_membership, data_source, inserted_at, source_file
   FROM bars WHERE symbol IS NOT NULL AND timeframe IS NOT NULL
 ), canon AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY symbol, timeframe, ts ORDER BY inserted_at, source_file) AS rn
+    SELECT *, row_number() OVER (PARTITION BY symbol, timeframe, ts ORDER BY """ + TIE_BREAK + """) AS rn
     FROM src
   ) WHERE rn = 1
 )
@@ -319,3 +333,42 @@ s AS (SELECT a.symbol, f.index_tracked, f.expense_ratio, volatility_daily, avg_d
       FROM a JOIN f USING (symbol))
 SELECT CAST(row_number() OVER (ORDER BY score DESC NULLS LAST, symbol) AS INTEGER) AS rn, * FROM s
 """
+
+ROLLING_STATISTICS_SQL = DAILY_BARS_CTE + """
+, w AS (SELECT d.*, s.n_days FROM daily d CROSS JOIN (VALUES (30), (90), (252)) s(n_days)),
+f AS (SELECT a.symbol, a.ts, a.n_days, b.r, b.close, b.pos AS bpos, a.pos AS apos
+      FROM w a JOIN daily b ON a.symbol = b.symbol AND b.pos BETWEEN a.pos - a.n_days + 1 AND a.pos),
+g AS (SELECT symbol, ts, n_days, count(r) AS c, avg(r) AS mean_return, stddev_samp(r) AS std_dev,
+             stddev_pop(r) AS sdp, quantile_cont(r, 0.05) AS var_95, skewness(r) AS skew_s, kurtosis_pop(r) AS kurt,
+             count(*) AS frame_rows, list(close ORDER BY bpos) AS closes
+      FROM f GROUP BY symbol, ts, n_days)
+SELECT symbol, ts AS "timestamp", CAST(n_days AS INTEGER) AS window_days, mean_return, std_dev,
+       CASE WHEN std_dev > 0 THEN mean_return / std_dev * sqrt(252) END AS sharpe_ratio, var_95,
+       CASE WHEN sdp > 0 THEN skew_s * (c - 2) / sqrt(c * (c - 1)) END AS skewness,
+       CASE WHEN sdp > 0 THEN kurt END AS kurtosis,
+       list_min(list_transform(list_zip(closes, range(1, len(closes) + 1)),
+                               lambda p: p[1] / list_max(closes[1:p[2]]) - 1)) AS max_drawdown
+FROM g WHERE c = n_days AND frame_rows = n_days
+"""
+
+ROLLING_CORRELATION_SQL = DAILY_BARS_CTE + """
+, p AS (SELECT a.symbol AS symbol1, b.symbol AS symbol2, a.ts, a.r AS x, b.r AS y
+        FROM daily a JOIN daily b ON a.ts = b.ts AND a.symbol < b.symbol
+        WHERE a.r IS NOT NULL AND b.r IS NOT NULL),
+w AS (SELECT *, count(*) OVER f30 AS c30, covar_samp(x, y) OVER f30 AS cov30, stddev_samp(x) OVER f30 AS sx30,
+             stddev_samp(y) OVER f30 AS sy30,
+             count(*) OVER f90 AS c90, covar_samp(x, y) OVER f90 AS cov90, stddev_samp(x) OVER f90 AS sx90,
+             stddev_samp(y) OVER f90 AS sy90,
+             count(*) OVER f252 AS c252, covar_samp(x, y) OVER f252 AS cov252, stddev_samp(x) OVER f252 AS sx252,
+             stddev_samp(y) OVER f252 AS sy252
+      FROM p
+      WINDOW f30 AS (PARTITION BY symbol1, symbol2 ORDER BY ts ROWS BETWEEN 29 PRECEDING AND CURRENT ROW),
+             f90 AS (PARTITION BY symbol1, symbol2 ORDER BY ts ROWS BETWEEN 89 PRECEDING AND CURRENT ROW),
+             f252 AS (PARTITION BY symbol1, symbol2 ORDER BY ts ROWS BETWEEN 251 PRECEDING AND CURRENT ROW))
+SELECT symbol1, symbol2, ts AS date,
+       CASE WHEN c30 = 30 AND sx30 > 0 AND sy30 > 0 THEN cov30 / (sx30 * sy30) END AS correlation_30d,
+       CASE WHEN c90 = 90 AND sx90 > 0 AND sy90 > 0 THEN cov90 / (sx90 * sy90) END AS correlation_90d,
+       CASE WHEN c252 = 252 AND sx252 > 0 AND sy252 > 0 THEN cov252 / (sx252 * sy252) END AS correlation_252d,
+       CASE WHEN c30 = 30 THEN cov30 END AS covariance_30d
+FROM w
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from marketspark.operators import books
+from marketspark.session import materialize
 from marketspark.sources.tables import read_table
 
 REPLAY_COLUMNS = ["msg_offset", "exchange", "symbol", "seq", "event_ts", "recv_ts", "bids", "asks"]
@@ -48,7 +49,9 @@ def replay_books(spark, data_dir, depth: int = 20):
 
 
 def update_intervals(spark, data_dir, exclude=("binance", "okx")):
-    tops = books.replay_books(_updates(spark, data_dir), depth=1)
+    """Receipt intervals of two-sided books; excluded venues are never replayed."""
+    updates = _updates(spark, data_dir).where(~F.col("exchange").isin(*exclude))
+    tops = materialize(books.replay_books(updates, depth=1))
     return books.update_intervals(tops, exclude)
 
 

@@ -20,6 +20,8 @@ CASES = [
     ("event_study", "EVENT_STUDY_SQL"),
     ("symbol_coverage", "SYMBOL_COVERAGE_SQL"),
     ("monthly_high_low", "MONTHLY_HIGH_LOW_SQL"),
+    ("rolling_statistics", "ROLLING_STATISTICS_SQL"),
+    ("rolling_correlation", "ROLLING_CORRELATION_SQL"),
     ("with_returns", "WITH_RETURNS_SQL"),
     ("last_n_bars", "LAST_N_BARS_SQL"),
     ("latest_market_prices", "LATEST_MARKET_PRICES_SQL"),
