@@ -307,12 +307,20 @@ REPLAY_SCHEMA = T.StructType([
 ])
 
 
-def offset_chunk_width(updates: DataFrame, target_rows: int = 50_000) -> int:
-    """Width of offset ranges holding about `target_rows` frames each (from min, max and count)."""
+def offset_chunk_width(updates: DataFrame, target_rows: int | None = None) -> int:
+    """Width of offset ranges holding about `target_rows` frames each (from min, max and count).
+
+    By default a chunk holds a quarter of an even share per core, between 2,000 and
+    200,000 frames, so a busy book is spread over several tasks without making the
+    opening books (one per book and chunk) dominate.
+    """
     r = updates.agg(F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi"),
                     F.count(F.lit(1)).alias("n")).first()
     if not r or not r["n"]:
         return 1
+    if target_rows is None:
+        cores = updates.sparkSession.sparkContext.defaultParallelism
+        target_rows = min(200_000, max(2_000, r["n"] // (4 * cores)))
     span = r["hi"] - r["lo"] + 1
     return max(1, int(math.ceil(span * target_rows / r["n"])))
 

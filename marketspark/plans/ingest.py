@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketspark import schemas
 from marketspark.functions.columns import expected_age, nan_to_null, norm_symbol, norm_timeframe
 from marketspark.operators import quality, reports, universe as uni
-from marketspark.session import run_folder
+from marketspark.session import materialize, run_folder
 from marketspark.sources import payloads as pl, store
 from marketspark.sources.bars import canonical_bars, first_loaded, with_bar_returns
 from marketspark.sources.tables import read_table
@@ -107,9 +107,10 @@ def ingest_candidates(payloads: DataFrame) -> DataFrame:
     return bars.withColumn("reason", reason)
 
 
-def ingest_bars(payloads: DataFrame, universe: DataFrame) -> DataFrame:
+def ingest_bars(payloads: DataFrame, universe: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
     """Accepted payload bars as canonical rows: first fetch wins per key, typical price and returns."""
-    acc = ingest_candidates(payloads).where(F.col("reason").isNull())
+    cand = candidates if candidates is not None else ingest_candidates(payloads)
+    acc = cand.where(F.col("reason").isNull())
     d = first_loaded(acc, KEY, ["open", "high", "low", "close", "volume", "source"],
                      order=("fetched_at", "payload_id"))
     u = uni.clean_universe(universe).select("symbol", F.col("asset_class").alias("_ac"),
@@ -138,16 +139,16 @@ def bar_ingest(spark, data_dir):
     """
     payloads = read_table(spark, data_dir, "payloads")
     universe = read_table(spark, data_dir, "universe")
-    bars = ingest_bars(payloads, universe)
+    # Bodies are decoded once; quarantine, audit and the load all read the decoded candidates.
+    candidates = materialize(ingest_candidates(payloads))
+    bars = ingest_bars(payloads, universe, candidates)
     folder = run_folder(spark, "bar_ingest")
-    bad_payloads, bad_bars = quarantine(payloads)
-    bad_payloads.write.mode("overwrite").parquet(f"{folder}/quarantine/payloads")
-    bad_bars.write.mode("overwrite").parquet(f"{folder}/quarantine/bars")
+    pl.payload_rejections(payloads).write.mode("overwrite").parquet(f"{folder}/quarantine/payloads")
+    candidates.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{folder}/quarantine/bars")
     name = store.table_name("bar_ingest")
     store.create_table(spark, name, f"{folder}/bars", bars.limit(0).withColumn("period", store.period_of("timeframe",
                                                                                                         "timestamp")))
-    audit = quality.load_audit(ingest_candidates(payloads), spark.table(name).drop("period")
-                               .withColumn("source_file", F.lit(None).cast("string")))
+    audit = quality.load_audit(candidates, spark.table(name).drop("period"))
     audit.write.mode("overwrite").parquet(f"{folder}/audit")
     store.append_unseen(spark, name, bars.withColumn("period", store.period_of("timeframe", "timestamp")), KEY)
     return spark.table(name).drop("period").select(*bars.columns)

@@ -72,15 +72,18 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df):
-    """Checkpoint a batch DataFrame that a plan reads several times, cutting its lineage.
+    """Write a batch DataFrame that a plan reads several times to Parquet and read it back.
 
-    The data lands in the shared checkpoint folder, so it survives lost executors.
+    The copy lands in the shared checkpoint folder, which cuts the lineage and survives
+    lost executors; Parquet is far cheaper to write and read than row checkpoints.
     Streaming DataFrames pass through unchanged.
     """
     if df.isStreaming:
         return df
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/marketspark/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def spread_small_input(df):
