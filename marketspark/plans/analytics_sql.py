@@ -17,6 +17,11 @@ TIE_BREAK = """inserted_at, source_file,
     open NULLS FIRST, high NULLS FIRST, low NULLS FIRST, close NULLS FIRST, adj_close NULLS FIRST,
     volume NULLS FIRST, asset_class NULLS FIRST, index_membership NULLS FIRST, data_source NULLS FIRST"""
 
+# Daily bars consider only the columns the daily analytics read.
+DAILY_TIE_BREAK = """inserted_at, source_file,
+    (open IS NULL)::INT + (high IS NULL)::INT + (low IS NULL)::INT + (close IS NULL)::INT + (volume IS NULL)::INT,
+    open NULLS FIRST, high NULLS FIRST, low NULLS FIRST, close NULLS FIRST, volume NULLS FIRST"""
+
 DAILY_BARS_CTE = """
 WITH src AS (
   SELECT upper(trim(symbol)) AS symbol, "timestamp" AS ts,
@@ -29,7 +34,7 @@ WITH src AS (
   WHERE lower(trim(timeframe)) = '1day' AND symbol IS NOT NULL AND isfinite(close) AND close > 0
 ), dedup AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY symbol, ts ORDER BY """ + TIE_BREAK + """) AS rn FROM src
+    SELECT *, row_number() OVER (PARTITION BY symbol, ts ORDER BY """ + DAILY_TIE_BREAK + """) AS rn FROM src
   ) WHERE rn = 1
 ), daily AS (
   SELECT *, close / lag(close) OVER (PARTITION BY symbol ORDER BY ts) - 1 AS r,

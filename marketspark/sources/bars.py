@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from marketspark.functions.columns import is_finite_positive, nan_to_null, norm_symbol, norm_timeframe
 from marketspark.functions.series import sequence, time_bucket
+from marketspark.session import materialize
 
 PRICE_COLS = ["open", "high", "low", "close", "adj_close"]
 VALUE_COLS = ["open", "high", "low", "close", "adj_close", "volume", "asset_class", "index_membership",
@@ -54,22 +55,31 @@ def canonical_bars(raw: DataFrame, timeframe: str | None = None) -> DataFrame:
     return first_loaded(df, ["symbol", "timeframe", "timestamp"], VALUE_COLS)
 
 
+DAILY_COLS = ["open", "high", "low", "close", "volume"]
+
+
 def daily_bars(raw: DataFrame) -> DataFrame:
-    """De-duplicated daily bars with a finite close above 0 (no returns yet)."""
+    """De-duplicated daily bars with a finite close above 0 (no returns yet).
+
+    Only the columns the daily analytics use are read, so the scan prunes the rest.
+    """
     df = raw.where(is_finite_positive("close") & (norm_timeframe("timeframe") == "1day")
                    & F.col("symbol").isNotNull())
     df = df.select(norm_symbol("symbol").alias("symbol"), "timestamp",
-                   *[nan_to_null(c).alias(c) for c in PRICE_COLS], "volume", "asset_class",
-                   "index_membership", "data_source", "inserted_at", "source_file")
-    return first_loaded(df, ["symbol", "timestamp"], VALUE_COLS)
+                   *[nan_to_null(c).alias(c) for c in ("open", "high", "low", "close")], "volume",
+                   "inserted_at", "source_file")
+    return first_loaded(df, ["symbol", "timestamp"], DAILY_COLS)
 
 
 def daily_series(raw: DataFrame) -> DataFrame:
     """Daily bars with `pos` (1-based position), `n` (bars of the symbol), `prev_close` and `r`.
 
-    r = close / previous daily close - 1, NULL on a symbol's first bar.
+    r = close / previous daily close - 1, NULL on a symbol's first bar. The de-duplicated
+    bars are written once to the shared checkpoint folder: the numbering reads them twice
+    (windows per slice and the per-slice summary), and recomputing the de-duplication
+    shuffle for the second read would double the costliest step.
     """
-    d = daily_bars(raw)
+    d = materialize(daily_bars(raw))
     d = sequence(d, ["symbol"], "timestamp", time_bucket("timestamp"), carry=["close"])
     return d.withColumn("r", F.col("close") / F.col("prev_close") - 1)
 
