@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketspark.operators import books
@@ -16,7 +17,7 @@ from tests.helpers import assert_same_rows
 
 def split_into_files(df, folder, parts, order):
     """Write `df` as `parts` files in `order`, one file per micro-batch."""
-    df = df.withColumn("_part", F.ntile(parts).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order)))
+    df = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order)))
     for i in range(1, parts + 1):
         df.where(F.col("_part") == i).drop("_part").coalesce(1).write.mode("append").parquet(folder)
 
@@ -40,6 +41,19 @@ def test_book_stream_equals_batch_after_restart(spark, odd_dir):
     assert_same_rows(got, want)
     bars = book_stream.publish_minute_bars(spark, out).collect()
     assert sum(r.updates for r in bars) == len(want)
+    # The same minute bars straight from the batch quotes.
+    by_minute = {}
+    for q in sorted(want, key=lambda q: q.msg_offset):
+        key = (q.exchange, q.symbol, q.event_ts.replace(second=0, microsecond=0))
+        by_minute.setdefault(key, []).append(q)
+    expect = []
+    for (ex, sym, minute), qs in by_minute.items():
+        mids = [q.mid_price for q in qs if q.mid_price is not None]
+        spreads = [q.spread_bps for q in qs if q.spread_bps is not None]
+        expect.append((ex, sym, minute, len(qs), mids[0] if mids else None, max(mids) if mids else None,
+                       min(mids) if mids else None, mids[-1] if mids else None,
+                       sum(spreads) / len(spreads) if spreads else None))
+    assert_same_rows(bars, expect)
 
 
 def test_bar_stream_equals_batch_ingest(spark, odd_dir):
