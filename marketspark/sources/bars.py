@@ -89,7 +89,8 @@ def with_bar_returns(bars: DataFrame, keys=("symbol", "timeframe")) -> DataFrame
 
     Both are NULL on the first bar and when either close is NULL or not above 0.
     """
-    s = sequence(bars, list(keys), "timestamp", time_bucket("timestamp", "timeframe"), carry=["close"],
+    # The numbering reads its input twice; a written copy keeps upstream de-duplication from running twice.
+    s = sequence(materialize(bars), list(keys), "timestamp", time_bucket("timestamp", "timeframe"), carry=["close"],
                  pos="_seq", length=None)
     ok = (F.col("close") > 0) & (F.col("prev_close") > 0)
     ratio = F.col("close") / F.col("prev_close")
