@@ -249,7 +249,7 @@ def _retain(spark, name, as_of, days, symbol):
         return
     table = spark.table(name)
     scope = table.where((F.col("timeframe_key") == "1min") & F.col("period").isin([p["period"] for p in old]))
-    kept = scope.where(F.coalesce(norm_symbol("symbol") != symbol.strip().upper(), F.lit(True))).checkpoint()
+    kept = materialize(scope.where(F.coalesce(norm_symbol("symbol") != symbol.strip().upper(), F.lit(True))))
     nonempty = {r["period"] for r in kept.select("period").distinct().collect()}
     store.overwrite_partitions(name, kept)
     store.drop_partitions(spark, name, [p for p in old if p["period"] not in nonempty], cols)
@@ -284,7 +284,7 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
 def export_bars(spark, data_dir):
     """Export the canonical bar-file rows as CSV and Parquet and read both back."""
     folder = run_folder(spark, "export_bars")
-    canon = canonical_from_files(read_table(spark, data_dir, "bars")).checkpoint()
+    canon = materialize(canonical_from_files(read_table(spark, data_dir, "bars")))
     export_bars_to(canon, folder)
     return read_exports(spark, folder)
 

@@ -14,7 +14,7 @@ from marketspark.functions import series
 from marketspark.functions.columns import SQRT_252, norm_symbol
 from marketspark.operators import events, funds as fund_ops, pairs, risk
 from marketspark.plans import analytics, ingest
-from marketspark.session import run_folder
+from marketspark.session import materialize, run_folder
 from marketspark.sources import payloads as pl, store
 from marketspark.sources.bars import daily_series, first_loaded
 from marketspark.sources.tables import read_table
@@ -150,7 +150,7 @@ def fund_history_download(spark, data_dir):
         "close", "adj_close", "volume", F.col("r").alias("daily_return"),
         F.when(F.col("_cnt") == 20, F.col("_sd") * SQRT_252).alias("volatility_20d"))
     folder = run_folder(spark, "fund_history_download")
-    staged = out.checkpoint()
+    staged = materialize(out)
     per_fund = staged.repartition("symbol")
     per_fund.write.mode("overwrite").option("header", True).partitionBy("symbol").csv(f"{folder}/per_fund/csv")
     per_fund.write.mode("overwrite").partitionBy("symbol").parquet(f"{folder}/per_fund/parquet")
@@ -244,7 +244,7 @@ def analytics_tables_refresh(spark, data_dir, calculated_at=None):
     Returns the rows of the four result tables written by this run, tagged by table.
     """
     folder = run_folder(spark, "analytics_tables_refresh")
-    daily = daily_series(read_table(spark, data_dir, "bars")).checkpoint()
+    daily = materialize(daily_series(read_table(spark, data_dir, "bars")))
     stamp = F.lit(calculated_at).cast("timestamp") if calculated_at else F.current_timestamp()
     results = {
         "beta_results": risk.beta(daily).select(
@@ -275,7 +275,7 @@ def analytics_tables_refresh(spark, data_dir, calculated_at=None):
 def analytics_report(spark, data_dir):
     """Comprehensive analysis run written as result files; returns the one-row summary."""
     folder = run_folder(spark, "analytics_report")
-    daily = daily_series(read_table(spark, data_dir, "bars")).checkpoint()
+    daily = materialize(daily_series(read_table(spark, data_dir, "bars")))
     results = {
         "beta": risk.beta(daily, min_obs=20),
         "capm": risk.capm(daily),
@@ -303,7 +303,7 @@ def fund_analysis_dashboard(spark, data_dir):
     snap = ingest.latest_export_snapshot(spark, data_dir)
     snap = snap.join(fund_symbols(funds).withColumnRenamed("symbol", "series_symbol"), "series_symbol", "left_semi")
     daily = daily_series(snap.drop("series_symbol", "series_timeframe"))
-    card = fund_ops.fund_scorecard(daily, funds).checkpoint()
+    card = materialize(fund_ops.fund_scorecard(daily, funds))
     cheapest = fund_ops.cheapest_fund_per_index(card)
     summary = fund_ops.index_summary(card)
     write_csv(card, f"{folder}/scorecard")

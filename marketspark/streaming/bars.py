@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from marketspark import schemas
 from marketspark.operators import universe as uni
 from marketspark.sources import payloads as pl, store
+from marketspark.session import materialize
 from marketspark.sources.bars import first_loaded, with_bar_returns
 
 KEY = ["symbol", "timeframe", "timestamp"]
@@ -82,7 +83,7 @@ def make_ingest_writer(out_dir: str):
             for p in parts:
                 cond = cond | ((F.col("timeframe") == p["timeframe"]) & (F.col("period") == p["period"]))
             merged = winners(stored.where(cond).select(*RAW_COLUMNS).unionByName(new.select(*RAW_COLUMNS)))
-            merged = merged.checkpoint()
+            merged = materialize(merged)
             (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("timeframe", "period").parquet(raw_path))
         new.unpersist()
