@@ -12,7 +12,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table (`bars`, `payloads`, `messages`, ...) from a folder of Parquet files."""
+    """Read one landed table (`bars`, `payloads`, `messages`, ...) from a folder of Parquet files.
+
+    All landed times are UTC, and dates, months and minutes are cut in UTC, so the
+    session time zone is pinned to UTC.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 

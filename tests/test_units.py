@@ -134,3 +134,17 @@ def test_unparsable_frames_never_fail(spark):
         (4, "upbit", None, dt.datetime(2026, 12, 30), 'not json'),
     ], schemas.MESSAGES)
     assert books.decode_frames(msgs).count() == 0
+
+
+def test_top_k_and_fund_enrichment(spark):
+    from marketspark.operators import funds as fund_ops, reports
+
+    df = spark.createDataFrame([("A", 3), ("B", 5), ("C", 5), ("D", 1)], "symbol string, records long")
+    top = [(r.rn, r.symbol) for r in reports.top_k(df, "records", 3).collect()]
+    assert top == [(1, "B"), (2, "C"), (3, "A")]
+    # Made-up fund facts for the test.
+    funds = spark.createDataFrame([(" spy", "Index Fund", 0.09, "S&P 500")], schemas.FUNDS)
+    out = {r.symbol: (r.type, r.expense_ratio) for r in fund_ops.enrich_with_funds(df, funds).collect()}
+    assert out["A"] == ("Stock", None)
+    enriched = fund_ops.enrich_with_funds(spark.createDataFrame([("SPY",)], "symbol string"), funds).first()
+    assert (enriched.type, enriched.etf_name, enriched.index_tracked) == ("ETF", "Index Fund", "S&P 500")
