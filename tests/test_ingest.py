@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import tempfile
+
 from pyspark.sql import functions as F
 
 from marketspark.plans import ingest
@@ -82,3 +85,39 @@ def test_harmonize_rejects_frame_without_close(spark, odd_dir):
     out, rejected = ingest.harmonize_frames(frames)
     assert rejected == [("no_close", ["close"])]
     assert {r.frame for r in out.select("frame").distinct().collect()} == set(frames) - {"no_close"}
+
+
+def test_payload_ingest_rerun_adds_nothing(spark, odd_dir):
+    payloads = read_table(spark, odd_dir, "payloads")
+    bars = ingest.ingest_bars(payloads, read_table(spark, odd_dir, "universe"))
+    name = store.table_name("ingest_rerun")
+    store.create_table(spark, name, tempfile.mkdtemp(prefix="ingest-"),
+                       bars.limit(0).withColumn("period", store.period_of("timeframe", "timestamp")))
+    rows = bars.withColumn("period", store.period_of("timeframe", "timestamp"))
+    first = store.append_unseen(spark, name, rows, ingest.KEY).count()
+    second = store.append_unseen(spark, name, rows, ingest.KEY).count()
+    assert first == bars.count() and second == 0
+
+
+def test_expand_universe(spark, odd_dir):
+    uni = read_table(spark, odd_dir, "universe").toPandas()
+    uni["symbol"] = uni["symbol"].str.strip().str.upper()
+    best = {}
+    for r in uni.itertuples(index=False):
+        key = (r.priority is None or r.priority != r.priority, r.priority if r.priority == r.priority else 0,
+               r.years is None or r.years != r.years, -(r.years if r.years == r.years else 0))
+        if r.symbol not in best or key < best[r.symbol][0]:
+            best[r.symbol] = (key, r)
+    as_of = dt.date(2026, 12, 31)
+    want = set()
+    for sym, (_, r) in best.items():
+        years = r.years
+        if years != years or years is None or r.asset_class not in ("stock", "etf", "commodity", "crypto"):
+            continue
+        for tf in {t.strip().lower() for t in r.timeframes.split(",") if t.strip()}:
+            start = as_of - dt.timedelta(days=365 * int(years))
+            if tf == "1min" and r.asset_class != "crypto":
+                start = max(start, as_of - dt.timedelta(days=365))
+            want.add((sym, r.asset_class, tf, "Binance" if r.asset_class == "crypto" else "FMP", start, as_of))
+    got = {tuple(r) for r in ingest.expand_universe(spark, odd_dir, as_of="2026-12-31").collect()}
+    assert got == want
