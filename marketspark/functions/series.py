@@ -71,13 +71,13 @@ def sequence(df: DataFrame, keys: Sequence[str], order: str, bucket: Column,
     return out.drop(*drop)
 
 
-def framed(df: DataFrame, pos: str, before: int, after: int = 0, block: int = DEFAULT_BLOCK) -> DataFrame:
+def framed(df: DataFrame, pos: str, before: int, after: int = 0, block: int | None = None) -> DataFrame:
     """Copy rows into position blocks so frames of `before` rows back and `after` ahead stay in one block.
 
     Adds `_blk` and `_halo`. Partition windows by (series keys, `_blk`), order by `pos`,
     then keep rows where `_halo` is false.
     """
-    size = max(block, before, after, 1)
+    size = max(block or DEFAULT_BLOCK, before, after, 1)
     p0 = F.col(pos) - 1
     blk = F.floor(p0 / size).cast("long")
     off = p0 - blk * size
