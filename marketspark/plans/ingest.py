@@ -248,11 +248,19 @@ def _retain(spark, name, as_of, days, symbol):
         store.drop_partitions(spark, name, old, cols)
         return
     table = spark.table(name)
-    scope = table.where((F.col("timeframe_key") == "1min") & F.col("period").isin([p["period"] for p in old]))
-    kept = materialize(scope.where(F.coalesce(norm_symbol("symbol") != symbol.strip().upper(), F.lit(True))))
+    target = symbol.strip().upper()
+    old_scope = (F.col("timeframe_key") == "1min") & F.col("period").isin([p["period"] for p in old])
+    # Only partitions that hold the symbol's rows are rewritten; the lookup reads one column of old partitions.
+    hit = {r["period"] for r in table.where(old_scope & (norm_symbol("symbol") == target))
+           .select("period").distinct().collect()}
+    if not hit:
+        return
+    scope = table.where((F.col("timeframe_key") == "1min") & F.col("period").isin(sorted(hit)))
+    kept = materialize(scope.where(F.coalesce(norm_symbol("symbol") != target, F.lit(True))))
     nonempty = {r["period"] for r in kept.select("period").distinct().collect()}
-    store.overwrite_partitions(name, kept)
-    store.drop_partitions(spark, name, [p for p in old if p["period"] not in nonempty], cols)
+    if nonempty:
+        store.overwrite_partitions(name, kept)
+    store.drop_partitions(spark, name, [p for p in old if p["period"] in hit and p["period"] not in nonempty], cols)
 
 
 EXPORT_PARTITIONS = ["asset_class", "symbol", "timeframe"]
