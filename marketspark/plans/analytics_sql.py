@@ -1,4 +1,4 @@
-"""Reference SQL for the bar analytics, written for DuckDB over the landed tables.
+"""Independent SQL statements of the bar analytics, written for DuckDB over the landed tables.
 
 Each constant is a complete statement over views named after the landed tables
 (`bars`, `funds`). Tests run them in DuckDB and compare with the Spark jobs.
