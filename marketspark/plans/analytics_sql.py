@@ -377,3 +377,73 @@ SELECT symbol1, symbol2, ts AS date,
        CASE WHEN c30 = 30 THEN cov30 END AS covariance_30d
 FROM w
 """
+
+GATE_VALID_SYMBOLS_SQL = """
+WITH r AS (
+  SELECT upper(trim(symbol)) AS symbol,
+         CASE WHEN open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL OR volume IS NULL
+                   OR isnan(open) OR isnan(high) OR isnan(low) OR isnan(close) THEN false
+              ELSE NOT (open <= 0 OR high < greatest(open, close) OR low > least(open, close) OR volume < 0)
+         END AS ok
+  FROM bars WHERE symbol IS NOT NULL)
+SELECT symbol, count(*) AS rows, count(*) FILTER (WHERE ok) AS valid_rows,
+       100.0 * count(*) FILTER (WHERE ok) / count(*) AS valid_rate,
+       count(*) FILTER (WHERE ok) = count(*) AS passes
+FROM r GROUP BY symbol
+"""
+
+FRESHNESS_SQL = CANONICAL_BARS_CTE + """
+, l AS (SELECT symbol, timeframe, max(ts) AS last_bar FROM canon GROUP BY symbol, timeframe),
+a AS (SELECT *, CAST(date_diff('day', CAST(last_bar AS DATE), DATE '2026-12-31') AS INTEGER) AS age_days,
+             CASE isodow(DATE '2026-12-31') WHEN 6 THEN 1 WHEN 7 THEN 2 ELSE 0 END AS expected_age FROM l)
+SELECT symbol, timeframe, last_bar, age_days, expected_age, age_days <= expected_age + 1 AS fresh,
+       age_days > expected_age AS warning
+FROM a
+"""
+
+TABLE_SUMMARY_SQL = CANONICAL_BARS_CTE + """
+SELECT count(*) AS rows, count(DISTINCT symbol) AS symbols, list_sort(list(DISTINCT symbol)) AS symbol_list,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM canon
+"""
+
+QUERY_BARS_SQL = CANONICAL_BARS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY ts DESC, symbol, timeframe) AS INTEGER) AS rn, symbol, timeframe,
+       ts AS "timestamp", open, high, low, close, volume
+FROM canon ORDER BY ts DESC, symbol, timeframe LIMIT 100
+"""
+
+LOOKBACK_BARS_SQL = CANONICAL_BARS_CTE + """
+SELECT symbol, ts AS "timestamp", open, high, low, close, volume FROM canon
+WHERE timeframe = '1day' AND ts BETWEEN TIMESTAMPTZ '2026-12-31 00:00:00+00' - INTERVAL 30 DAY
+                                    AND TIMESTAMPTZ '2026-12-31 00:00:00+00'
+"""
+
+RESAMPLE_BARS_SQL = CANONICAL_BARS_CTE + """
+SELECT symbol, '1hour' AS timeframe, date_trunc('hour', ts) AS "timestamp", first(open ORDER BY ts) AS open,
+       max(high) AS high, min(low) AS low, last(close ORDER BY ts) AS close, CAST(sum(volume) AS BIGINT) AS volume,
+       count(*) AS bars
+FROM canon WHERE timeframe = '1min' GROUP BY symbol, date_trunc('hour', ts)
+"""
+
+INDEX_SUMMARY_SQL = "WITH card AS (" + FUND_SCORECARD_SQL + """)
+SELECT index_tracked, count(*) AS funds, avg(total_return) AS mean_total_return,
+       quantile_cont(volatility_annual, 0.0) AS min_volatility, quantile_cont(volatility_annual, 0.25) AS q1_volatility,
+       quantile_cont(volatility_annual, 0.5) AS median_volatility,
+       quantile_cont(volatility_annual, 0.75) AS q3_volatility, quantile_cont(volatility_annual, 1.0) AS max_volatility
+FROM card GROUP BY index_tracked
+"""
+
+CHEAPEST_FUND_PER_INDEX_SQL = "WITH card AS (" + FUND_SCORECARD_SQL + """)
+SELECT index_tracked, symbol, expense_ratio, volatility_annual, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY index_tracked ORDER BY expense_ratio, score DESC NULLS LAST, symbol) AS k
+  FROM card) WHERE k = 1
+"""
+
+RANK_FUNDS_SQL = "WITH m AS (" + SYMBOL_METRICS_SQL + """),
+f AS (SELECT upper(trim(symbol)) AS symbol, name, index_tracked, expense_ratio FROM funds)
+SELECT CAST(row_number() OVER (ORDER BY m.volatility_pct DESC NULLS LAST, f.expense_ratio NULLS LAST, f.symbol)
+            AS INTEGER) AS rank,
+       f.symbol, f.name, f.index_tracked, m.volatility_pct, f.expense_ratio
+FROM f LEFT JOIN m USING (symbol)
+"""

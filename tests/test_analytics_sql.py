@@ -22,6 +22,15 @@ CASES = [
     ("monthly_high_low", "MONTHLY_HIGH_LOW_SQL"),
     ("rolling_statistics", "ROLLING_STATISTICS_SQL"),
     ("rolling_correlation", "ROLLING_CORRELATION_SQL"),
+    ("gate_valid_symbols", "GATE_VALID_SYMBOLS_SQL"),
+    ("freshness", "FRESHNESS_SQL"),
+    ("table_summary", "TABLE_SUMMARY_SQL"),
+    ("query_bars", "QUERY_BARS_SQL"),
+    ("lookback_bars", "LOOKBACK_BARS_SQL"),
+    ("resample_bars", "RESAMPLE_BARS_SQL"),
+    ("index_summary", "INDEX_SUMMARY_SQL"),
+    ("cheapest_fund_per_index", "CHEAPEST_FUND_PER_INDEX_SQL"),
+    ("rank_funds", "RANK_FUNDS_SQL"),
     ("with_returns", "WITH_RETURNS_SQL"),
     ("last_n_bars", "LAST_N_BARS_SQL"),
     ("latest_market_prices", "LATEST_MARKET_PRICES_SQL"),
