@@ -35,29 +35,11 @@ def norm_timeframe(c) -> Column:
     return F.lower(F.trim(col(c)))
 
 
-def safe_div(num, den) -> Column:
-    """num / den, NULL when den is 0 or NULL (ANSI division would raise)."""
-    return F.when(col(den) != 0, col(num) / col(den))
-
-
 def pearson(cov, sd_x, sd_y) -> Column:
     """Correlation from a sample covariance and sample deviations; NULL when either deviation is 0."""
     return F.when((col(sd_x) > 0) & (col(sd_y) > 0), col(cov) / (col(sd_x) * col(sd_y)))
 
 
-def pair_stats(x, y, prefix: str = "") -> list[Column]:
-    """Aggregates over rows where both x and y are present: n, covariance and deviations."""
-    x, y = col(x), col(y)
-    both = x.isNotNull() & y.isNotNull()
-    xs, ys = F.when(both, x), F.when(both, y)
-    return [
-        F.count(F.when(both, F.lit(1))).alias(prefix + "n"),
-        F.covar_samp(xs, ys).alias(prefix + "cov"),
-        F.stddev_samp(xs).alias(prefix + "sd_x"),
-        F.stddev_samp(ys).alias(prefix + "sd_y"),
-    ]
-
-
 def expected_age(as_of) -> Column:
     """Days a daily series may lag on a given date: 0 on weekdays, 1 on Saturday, 2 on Sunday."""
     wd = F.weekday(col(as_of))  # Monday is 0
@@ -80,8 +62,3 @@ def epoch_ms_to_ts(c) -> Column:
     d = to_number(c)
     ok = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(1e15))
     return F.when(ok, F.timestamp_millis(d.cast("long")))
-
-
-def round_half_away(c, places: int) -> Column:
-    """Round half away from zero (Spark's `round` is HALF_UP on the magnitude)."""
-    return F.round(col(c), places)
