@@ -148,3 +148,14 @@ def test_top_k_and_fund_enrichment(spark):
     assert out["A"] == ("Stock", None)
     enriched = fund_ops.enrich_with_funds(spark.createDataFrame([("SPY",)], "symbol string"), funds).first()
     assert (enriched.type, enriched.etf_name, enriched.index_tracked) == ("ETF", "Index Fund", "S&P 500")
+
+
+def test_map_spellings_normalise_to_map_symbols(spark, small_dir):
+    from marketspark.sources.tables import read_table
+
+    smap = read_table(spark, small_dir, "symbol_map")
+    norm = books.normalize_symbols(smap, spark.createDataFrame([], schemas.MESSAGES))
+    joined = smap.join(norm.withColumnRenamed("symbol", "unified"), ["exchange", "venue_symbol"])
+    rows = joined.collect()
+    assert len(rows) == smap.count()
+    assert all(r.unified == r.symbol for r in rows)
