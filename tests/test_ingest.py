@@ -121,3 +121,23 @@ def test_expand_universe(spark, odd_dir):
             want.add((sym, r.asset_class, tf, "Binance" if r.asset_class == "crypto" else "FMP", start, as_of))
     got = {tuple(r) for r in ingest.expand_universe(spark, odd_dir, as_of="2026-12-31").collect()}
     assert got == want
+
+
+def test_latest_export_snapshot_matches_direct_pick(spark, odd_dir):
+    pdf = read_table(spark, odd_dir, "bars").toPandas()
+
+    def parts(row):
+        base = row.source_file.rsplit("/", 1)[-1].rsplit(".", 1)[0].split("_")
+        sym = row.symbol.strip().upper() if isinstance(row.symbol, str) else "-".join(base[:-3])
+        tf = row.timeframe.strip().lower() if isinstance(row.timeframe, str) else base[-3]
+        return sym, tf, base[-1]
+
+    newest = {}
+    for r in pdf.itertuples(index=False):
+        sym, tf, stamp = parts(r)
+        newest[(sym, tf)] = max(newest.get((sym, tf), ("", "")), (stamp, r.source_file))
+    want = {(r.source_file, parts(r)[0], parts(r)[1], r.timestamp) for r in pdf.itertuples(index=False)
+            if newest[parts(r)[:2]][1] == r.source_file}
+    got = ingest.latest_export_snapshot(spark, odd_dir).collect()
+    assert {(r.source_file, r.series_symbol, r.series_timeframe, r.timestamp) for r in got} == \
+        {(f, s, t, ts.to_pydatetime().replace(tzinfo=None)) for f, s, t, ts in want}
