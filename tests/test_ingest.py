@@ -141,3 +141,50 @@ def test_latest_export_snapshot_matches_direct_pick(spark, odd_dir):
     got = ingest.latest_export_snapshot(spark, odd_dir).collect()
     assert {(r.source_file, r.series_symbol, r.series_timeframe, r.timestamp) for r in got} == \
         {(f, s, t, ts.to_pydatetime().replace(tzinfo=None)) for f, s, t, ts in want}
+
+
+def test_fund_profiles_match_direct_fallbacks(spark, odd_dir):
+    import json
+
+    pays = read_table(spark, odd_dir, "payloads").toPandas()
+    funds = read_table(spark, odd_dir, "funds").toPandas()
+
+    def fee_of(body):
+        try:
+            data = json.loads(body)
+        except (TypeError, ValueError):
+            return None, None
+        if not isinstance(data, list) or not data or not isinstance(data[0], dict):
+            return None, None
+        first = data[0]
+        for key in ("expenseRatio", "managementFee"):
+            try:
+                v = float(first.get(key))
+            except (TypeError, ValueError):
+                continue
+            if v == v and v != 0:
+                return v, first.get("companyName")
+        return None, None
+
+    want = {}
+    for f in funds.itertuples(index=False):
+        sym = f.symbol.strip().upper()
+        picked = None
+        for endpoint in ("etf-info", "profile"):
+            rows = pays[(pays.endpoint == endpoint) & (pays.status_code == 200)
+                        & (pays.symbol.str.strip().str.upper() == sym)]
+            best = None
+            for r in rows.itertuples(index=False):
+                fee, name = fee_of(r.body)
+                if fee is not None and (best is None or (r.fetched_at, r.payload_id) > best[0]):
+                    best = ((r.fetched_at, r.payload_id), fee, name, endpoint)
+            if best:
+                picked = best
+                break
+        if picked:
+            want[sym] = (picked[2] or f.name, picked[1], picked[3])
+        else:
+            static = None if f.expense_ratio != f.expense_ratio else f.expense_ratio
+            want[sym] = (f.name, static, "static" if static is not None else None)
+    got = {r.symbol: (r.name, r.expense_ratio, r.fee_source) for r in ingest.decode_fund_profiles(spark, odd_dir).collect()}
+    assert got == want
