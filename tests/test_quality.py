@@ -54,3 +54,30 @@ def test_gate_passes_only_clean_symbols(spark, odd_dir):
     loaded = quality.rows_of_passing_symbols(raw).selectExpr("upper(trim(symbol)) AS s").distinct().collect()
     assert {r.s for r in loaded} == {s for s, r in gate.items() if r.passes}
     assert all((r.valid_rows == r.rows) == r.passes for r in gate.values())
+
+
+def test_validate_payloads_matches_json_module(spark, odd_dir):
+    import json
+
+    pays = read_table(spark, odd_dir, "payloads").toPandas()
+    got = {r.payload_id: r for r in ingest.validate_payloads(spark, odd_dir).collect()}
+    for p in pays.itertuples(index=False):
+        body = p.body if isinstance(p.body, str) else None
+        try:
+            data = json.loads(body) if body is not None else None
+            ok = body is not None
+        except ValueError:
+            data, ok = None, False
+        if p.endpoint == "historical-price-full":
+            shape = ok and isinstance(data, dict) and "symbol" in data and "historical" in data
+            hist = data.get("historical") if shape else None
+            records = len(hist) if isinstance(hist, list) else 0
+        elif p.endpoint.startswith("historical-chart/") or p.endpoint in ("api/v3/klines", "etf-info", "profile"):
+            shape = ok and isinstance(data, list)
+            records = len(data) if shape else 0
+        else:
+            shape, records = False, 0
+        r = got[p.payload_id]
+        assert (r.json_ok, r.shape_ok, r.records) == (ok, shape, records), p.payload_id
+        assert r.bytes == (len(body.encode("utf-8")) if body is not None else 0)
+        assert r.valid == (p.status_code == 200 and ok and shape and records > 0)
