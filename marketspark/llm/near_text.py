@@ -8,8 +8,8 @@
    in a larger one only the nearest neighbours are, so the depth at which texts are compared grows with
    the region.
 3. Candidate pairs are confirmed on the full shingle sets, and links are joined into components.
-4. In larger regions, classes that the first pass left outside the region's leading component are
-   compared with all of the region's other components, so nothing rests on the neighbour limit.
+4. In larger regions, classes that the first pass left outside the leading component are compared with
+   all others there, in blocks, so nothing rests on the neighbour limit.
 
 The orders are range-partitioned, which spreads a region of any size over many tasks.
 """
@@ -20,6 +20,7 @@ import hashlib
 import sys
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -39,9 +40,9 @@ BASE_DEPTH = 3
 DEEP_DEPTH = 8
 SMALL_REGION = 8
 NEIGHBOURS = 2
-REGION_ROWS = 4096
-# Most compared rows, of about 250 bytes each, that are sent to every executor.
-OUTSIDE_ROWS = 50_000
+# Shingles (8 bytes each) in a block of sets that one task compares, and columns of its dense matrices.
+BLOCK_SHINGLES = 400_000
+VOCABULARY = 4096
 
 _rng = np.random.default_rng(20240229)
 BYTE_CODES = _rng.integers(1, 2**63, 256, dtype=np.uint64)
@@ -169,12 +170,17 @@ def neighbour_batches(batches):
         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
 
+def shingle_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(doc_id, shingles) of the wanted documents; only their texts are read through Python."""
+    return (texts.join(broadcast_if_small(wanted), "doc_id", "left_semi")
+            .mapInArrow(set_batches, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]))
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Of the pairs (a, b), those whose full shingle sets overlap enough."""
     pairs = materialize(pairs)
     wanted = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    sets = materialize(texts.join(broadcast_if_small(materialize(wanted)), "doc_id", "left_semi")
-                       .mapInArrow(set_batches, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]))
+    sets = materialize(shingle_sets(texts, materialize(wanted)))
     one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"))
     two = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb"))
     common = F.size(F.array_intersect("sa", "sb"))
@@ -182,35 +188,78 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         common * (100 + SIMILARITY_PERCENT) >= (F.size("sa") + F.size("sb")) * SIMILARITY_PERCENT).select("a", "b"))
 
 
-def left_over(orders: DataFrame, members: DataFrame) -> DataFrame:
-    """Pairs that the neighbour limit of large regions may have missed: (a, b) of different components.
-
-    Only classes outside a region's leading component are compared, with every class of the region in
-    another component. In a region beyond `REGION_ROWS`, one more hash must agree for each doubling. A pair
-    that meets in several orders is made in the first of them.
+def shared_counts(one: list[np.ndarray], two: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of every set of one with every set of two."""
+    flat = [np.concatenate(x) for x in (one, two)]
+    both = np.intersect1d(*flat)
+    cells = []
+    for sets, values in zip((one, two), flat):
+        place = np.minimum(np.searchsorted(both, values), max(0, len(both) - 1))
+        rows = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+        hit = both[place] == values if len(both) else np.zeros(len(values), bool)
+        cells.append((rows[hit], place[hit]))
+    total = np.zeros((len(one), len(two)), np.float32)
+    for k in range(0, len(both), VOCABULARY):
+        dense = []
+        for sets, (rows, place) in zip((one, two), cells):
+            part = (place >= k) & (place < k + VOCABULARY)
+            dense.append(np.zeros((len(sets), min(VOCABULARY, len(both) - k)), np.float32))
+            dense[-1][rows[part], place[part] - k] = 1
+        total += dense[0] @ dense[1].T
+    return total
+
+
+def linked_components(frame: pd.DataFrame) -> pd.DataFrame:
+    """Links between the outside rows and the other rows of one pair of blocks, one for each component met."""
+    one, two = frame[frame.outside], frame[~frame.outside]
+    out = [np.zeros((0, 2), np.int64)]
+    if len(one) and len(two):
+        sizes = [x.shingles.map(len).to_numpy() for x in (one, two)]
+        common = shared_counts(list(one.shingles), list(two.shingles))
+        near = common * (100 + SIMILARITY_PERCENT) >= (sizes[0][:, None] + sizes[1][None, :]) * SIMILARITY_PERCENT
+        components = two.component.to_numpy()
+        for row, component in zip(near, one.component):
+            met = np.unique(components[row])
+            out.append(np.stack([np.full(len(met), component), met], axis=1)[met != component])
+    return pd.DataFrame(np.concatenate(out), columns=["a", "b"])
+
+
+def left_over(orders: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) between components that the neighbour limit of large regions has missed.
+
+    Large regions that share classes form a cluster. The classes outside a cluster's leading component are
+    its outside rows; they are compared with all its classes, block by block, by matrix products over the
+    full shingle sets. No pairs are written out, and a block has a bounded number of shingles.
     """
-    large = orders.groupBy("base").agg(F.count("*").alias("rows")).where(F.col("rows") > SMALL_REGION)
-    placed = (orders.join(broadcast_if_small(materialize(large)), "base").join(members, "node", "left")
-              .withColumn("component", F.coalesce("component", "node"))
-              .withColumn("more", F.least(F.lit(DEEP_DEPTH), F.ceil(F.log2(F.greatest(F.lit(1), F.col("rows") / REGION_ROWS)))))
-              .withColumn("deep", F.expr("if(more = 0, 0, shiftrightunsigned(deep, cast(64 - 8 * more as int)))")))
-    placed = materialize(placed.select("base", "deep", "order", "node", "component", "bases"))
-    leading = (placed.groupBy("base", "component").agg(F.count("*").alias("n"))
-               .groupBy("base").agg(F.max_by("component", F.struct("n", "component")).alias("leading")))
-    outside = placed.join(leading, "base").where("component != leading").select(
-        "base", "deep", F.col("node").alias("a"), F.col("component").alias("ca"), F.col("bases").alias("in_a"))
-    earlier = [F.slice(c, F.lit(1), F.col("order")) for c in ("in_a", "bases")]
-    return (broadcast_if_small(materialize(outside), OUTSIDE_ROWS).join(placed, ["base", "deep"])
-            .where((F.col("ca") != F.col("component")) & ~F.arrays_overlap(*earlier))
-            .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
+    regions = orders.groupBy("base").agg(F.count("*").alias("rows"), F.min("node").alias("b")).where(F.col("rows") > SMALL_REGION)
+    meets = materialize(orders.join(broadcast_if_small(materialize(regions.select("base", "b"))), "base")
+                        .select(F.col("node").alias("a"), "b").distinct())
+    clusters = (connected_components(meets).withColumnRenamed("component", "cluster").join(members, "node", "left")
+                .withColumn("component", F.coalesce("component", "node")))
+    clusters = materialize(clusters)
+    leading = (clusters.groupBy("cluster", "component").agg(F.count("*").alias("n")).groupBy("cluster")
+               .agg(F.max_by("component", F.struct("n", "component")).alias("leading"), F.count("*").alias("parts"))
+               .where("parts > 1").select("cluster", "leading"))
+    rows = clusters.join(leading, "cluster").withColumn("outside", F.col("component") != F.col("leading"))
+    rows = materialize(rows.select(F.col("node").alias("doc_id"), "cluster", "component", "outside"))
+    sets = materialize(shingle_sets(texts, rows.select("doc_id")).join(rows, "doc_id"))
+    weight = F.sum(F.size("shingles"))
+    blocks = lambda total: F.ceil(total / BLOCK_SHINGLES).cast("int")
+    sizes = sets.groupBy("cluster").agg(blocks(F.sum(F.when(F.col("outside"), F.size("shingles")))).alias("ones"),
+                                        blocks(weight).alias("twos"))
+    sets = sets.join(sizes, "cluster")
+    spot = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    one = sets.where("outside").withColumn("i", spot("ones")).withColumn("j", every("twos"))
+    two = sets.withColumn("outside", F.lit(False)).withColumn("j", spot("twos")).withColumn("i", every("ones"))
+    columns = ["cluster", "i", "j", "outside", "component", "shingles"]
+    return (one.select(columns).unionByName(two.select(columns)).groupBy("cluster", "i", "j")
+            .applyInPandas(linked_components, "a long, b long").distinct())
 
 
 def merged(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Components after further links between nodes of different components."""
-    of = lambda side: members.select(F.col("node").alias(side), F.col("component").alias(f"c{side}"))
-    between = links.join(of("a"), "a", "left").join(of("b"), "b", "left").select(
-        F.coalesce("ca", "a").alias("a"), F.coalesce("cb", "b").alias("b"))
-    roots = materialize(connected_components(between)).withColumnRenamed("component", "root")
+    """Components after further links between components."""
+    roots = materialize(connected_components(links)).withColumnRenamed("component", "root")
     moved = members.join(roots.withColumnRenamed("node", "component"), "component", "left").select(
         "node", F.coalesce("root", "component").alias("component"))
     return moved.unionByName(roots.select("node", F.col("root").alias("component"))).groupBy("node").agg(
@@ -230,14 +279,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = materialize(sketches.where("digest is not null and doc_id is not null").groupBy("digest")
                           .agg(F.min("doc_id").alias("node")))
     orders = (sketches.join(classes, (sketches.digest == classes.digest) & (sketches.doc_id == classes.node), "left_semi")
-              .select(F.col("doc_id").alias("node"), F.col("base").alias("bases"),
-                      F.posexplode(F.arrays_zip("base", "deep")).alias("order", "k"))
-              .select("k.base", "k.deep", "order", "node", "bases"))
-    pairs = (orders.select("base", "deep", "node").repartitionByRange("base", "deep", "node").sortWithinPartitions("base", "deep", "node")
+              .select(F.col("doc_id").alias("node"), F.explode(F.arrays_zip("base", "deep")).alias("k"))
+              .select("k.base", "k.deep", "node"))
+    pairs = (orders.repartitionByRange("base", "deep", "node").sortWithinPartitions("base", "deep", "node")
              .mapInArrow(neighbour_batches, "a long, b long").where("a != b").distinct())
     links = confirmed(pairs, docs)
     members = materialize(connected_components(links))
-    late = confirmed(left_over(orders, members), docs)
+    late = materialize(left_over(orders, members, docs))
     if not late.isEmpty():
         members = materialize(merged(members, late))
     named = (classes.join(members, "node", "left")
