@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketspark.llm import decontamination, language, lines, mixing, near_text
+from marketspark.llm import decontamination, language, lines, mixing, near_text, personal_data
 from marketspark.llm.tables import landed
 
 
@@ -36,3 +36,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     network = language.train(docs.where(~held_out))
     return (language.with_language(docs.select("doc_id", "text"), network)
             .select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where documents hold personal data, with a digest of the spans found by pattern."""
+    found = personal_data.personal_data(landed(spark, data_dir, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *[count(k) for k in personal_data.KINDS],
+                        F.sha2(personal_data.span_text(F.col("base")), 256).alias("base_sha256"),
+                        personal_data.span_text(F.concat("base", "context")).alias("spans"))
