@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketspark.llm import decontamination, language, lines, mixing, near_text, personal_data
+from marketspark.llm import decontamination, language, lines, mixing, near_text, near_vectors, personal_data
 from marketspark.llm.tables import landed
 
 
@@ -45,3 +45,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *[count(k) for k in personal_data.KINDS],
                         F.sha2(personal_data.span_text(F.col("base")), 256).alias("base_sha256"),
                         personal_data.span_text(F.concat("base", "context")).alias("spans"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings that point almost the same way, and which one of each group stays."""
+    return near_vectors.near_duplicates(landed(spark, data_dir, "embeddings"))
