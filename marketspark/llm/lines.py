@@ -51,7 +51,7 @@ def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, removed: st
     gone = (lines.join(found, "line").where("at != first").groupBy(F.col("at.doc_id").alias("_gone_id"))
             .agg(F.collect_set("at.place").alias("_gone")))
     kept = F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains("_gone", place))
-    joined = docs.join(broadcast_if_small(materialize(gone), 100_000), F.col("doc_id") == F.col("_gone_id"), "left")
+    joined = docs.join(gone, F.col("doc_id") == F.col("_gone_id"), "left")
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
     return joined.select(*[text if c == "text" else F.col(f"`{c}`") for c in docs.columns],
                          F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).alias(removed))
