@@ -52,9 +52,30 @@ def to_number(c) -> Column:
 
 
 def to_long_trunc(c) -> Column:
-    """Text or number to an integer, truncating any fraction toward zero; NULL when not numeric."""
-    d = to_number(c)
-    return F.when(d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(9.2e18)), d.cast("long"))
+    """Text or number to an integer, truncating any fraction toward zero; NULL when not numeric.
+
+    Goes through a decimal, since a double alters integers above 2**53.
+    """
+    d = col(c).cast("string").try_cast("decimal(38,10)")
+    return F.when(F.abs(d) < F.lit(9.2e18), d.cast("long"))
+
+
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_json(text, schema: str) -> Column:
+    """Text read with `schema`; NULL unless all of it is exactly one JSON value.
+
+    The parser ignores what follows a value. Inside brackets, anything that follows breaks the
+    array or adds an element.
+    """
+    values = F.from_json(F.concat(F.lit("["), col(text), F.lit("]")), f"array<{schema}>", STRICT_JSON)
+    return F.when(F.size(values) == 1, F.get(values, 0))
+
+
+def opens_with(text, bracket: str) -> Column:
+    """True when the first character after JSON white space is `bracket`."""
+    return F.ltrim(col(text), F.lit(" \n\r\t")).startswith(bracket)
 
 
 def epoch_ms_to_ts(c) -> Column:

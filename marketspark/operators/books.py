@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from marketspark.functions import series
 from marketspark.functions.book_state import make_chunk_replayer
-from marketspark.functions.columns import epoch_ms_to_ts, to_number
+from marketspark.functions.columns import epoch_ms_to_ts, parse_json, to_long_trunc, to_number
 from marketspark.session import materialize, spread_small_input
 
 KOREAN_VENUES = ("upbit", "bithumb", "coinone", "korbit")
@@ -102,8 +102,7 @@ def _update(venue_symbol, event_ts, seq, is_snapshot, bids, asks) -> Column:
 
 
 def _seq(c: Column) -> Column:
-    d = to_number(c)
-    return F.when(d.isNotNull() & ~F.isnan(d) & (F.abs(d) < 9.2e18), d.cast("long"))
+    return to_long_trunc(c)
 
 
 LV = "array<array<string>>"
@@ -136,7 +135,7 @@ def okx_update(j: Column, payload: Column, recv_ts: Column) -> Column:
     """books5 snapshot from data[0]; frames with an event key, other channels or empty data are skipped."""
     first = F.get(j["data"], 0)
     ok = (j["event"].isNull() & (j["arg"]["channel"] == "books5") & (F.size(j["data"]) > 0)
-          & first["bids"].isNotNull() & first["asks"].isNotNull() & ~F.contains(payload, F.lit('"event"')))
+          & first["bids"].isNotNull() & first["asks"].isNotNull() & ~F.coalesce(F.array_contains(F.json_object_keys(payload), "event"), F.lit(False)))
     return F.when(ok, _update(j["arg"]["instId"], _ts(first["ts"], recv_ts), F.coalesce(_seq(first["seqId"]), F.lit(0)),
                               True, _levels(first["bids"]), _levels(first["asks"])))
 
@@ -196,7 +195,7 @@ def parse_frames(messages: DataFrame, exchanges=VENUES) -> DataFrame:
     """Parse every frame once, with its venue's schema, into column `j_<venue>` (NULL for other venues)."""
     ex = F.col("exchange")
     return messages.select("msg_offset", "exchange", "venue_symbol", "recv_ts", "payload",
-                           *[F.when(ex == v, F.from_json("payload", FRAME_SCHEMAS[v])).alias(f"j_{v}")
+                           *[F.when(ex == v, parse_json("payload", FRAME_SCHEMAS[v])).alias(f"j_{v}")
                              for v in exchanges])
 
 

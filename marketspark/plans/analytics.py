@@ -170,9 +170,7 @@ def master_view(spark, data_dir, since="2026-12-01 00:00:00", limit: int = 100,
     daily = _daily_reused(spark, data_dir)
     b = risk.beta(daily, benchmark).select("symbol", "beta", "r_squared")
     v = risk.volatility_metrics(daily).select("symbol", "annual_volatility_pct", "sharpe_ratio")
-    c = pairs.correlation_pairs(daily).where((F.col("symbol1") == benchmark) | (F.col("symbol2") == benchmark))
-    c = c.select(F.when(F.col("symbol1") == benchmark, F.col("symbol2")).otherwise(F.col("symbol1")).alias("symbol"),
-                 F.col("correlation").alias("corr_with_spy"))
+    c = pairs.correlation_with(daily, benchmark).withColumnRenamed("correlation", "corr_with_spy")
     recent = daily.where(F.col("timestamp") >= F.lit(since).cast("timestamp")).select("symbol", "timestamp", "close",
                                                                                        "volume")
     j = recent.join(b, "symbol", "left").join(v, "symbol", "left").join(c, "symbol", "left")

@@ -369,8 +369,8 @@ def schema_variants(raw: DataFrame, funds: DataFrame) -> dict[str, DataFrame]:
             F.col("adj_close").alias("adjClose")),
         "demo": d.select("symbol", F.col("timestamp").alias("date"), "open", "high", "low", "close", "volume",
                          "timestamp", "adj_close"),
-        "fund_wide": wide,
-        "minute_style": d.select("symbol", F.col("timestamp").alias("datetime"), "open", "high", "low", "close",
+        "fund-wide": wide,
+        "minute-style": d.select("symbol", F.col("timestamp").alias("datetime"), "open", "high", "low", "close",
                                  "volume", "timestamp"),
         "no_close": d.select("symbol", F.col("timestamp").alias("date"), "open", "high", "low", "volume", "timestamp"),
     }

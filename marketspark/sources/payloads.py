@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketspark.functions.columns import epoch_ms_to_ts, norm_symbol, to_long_trunc, to_number
+from marketspark.functions.columns import epoch_ms_to_ts, norm_symbol, opens_with, parse_json, to_long_trunc, to_number
 from marketspark.session import spread_small_input
 
 ENVELOPE = "historical-price-full"
@@ -31,15 +31,15 @@ KLINE_TIMEFRAMES = {"1m": "1min", "1min": "1min", "1h": "1hour", "1hour": "1hour
 
 def parses(body) -> F.Column:
     """True when the text is valid JSON."""
-    return F.try_parse_json(body).isNotNull()
+    return F.coalesce(parse_json(body, "string").isNotNull(), F.lit(False))
 
 
 def is_object(body) -> F.Column:
-    return parses(body) & F.ltrim(body).startswith("{")
+    return parses(body) & opens_with(body, "{")
 
 
 def is_array(body) -> F.Column:
-    return parses(body) & F.ltrim(body).startswith("[")
+    return parses(body) & opens_with(body, "[")
 
 
 def map_kline_timeframe(c) -> F.Column:
@@ -54,8 +54,8 @@ def decode_bar_envelopes(payloads: DataFrame) -> DataFrame:
     """One row per element of `historical` in status-200 daily envelopes."""
     # Malformed bodies parse to NULL fields and yield no bars, so each body is parsed once.
     p = spread_small_input(payloads.where((F.col("endpoint") == ENVELOPE) & (F.col("status_code") == 200)))
-    p = p.where(F.ltrim("body").startswith("{")).select(
-        "payload_id", "fetched_at", F.col("symbol").alias("req_symbol"), F.from_json("body", ENVELOPE_SCHEMA).alias("j"))
+    p = p.where(opens_with("body", "{")).select(
+        "payload_id", "fetched_at", F.col("symbol").alias("req_symbol"), parse_json("body", ENVELOPE_SCHEMA).alias("j"))
     e = p.select("payload_id", "fetched_at", "req_symbol", F.col("j.symbol").alias("body_symbol"),
                  F.explode("j.historical").alias("b")).where(F.col("b").isNotNull())
     return e.select(
@@ -73,9 +73,9 @@ def decode_bar_arrays(payloads: DataFrame) -> DataFrame:
     """One row per object in status-200 intraday chart arrays; the symbol comes from the request."""
     p = spread_small_input(payloads.where(F.col("endpoint").isin(CHART_PREFIX + "1hour", CHART_PREFIX + "1min")
                                           & (F.col("status_code") == 200)))
-    e = p.where(F.ltrim("body").startswith("[")).select(
-        "payload_id", "symbol", "endpoint", F.explode(F.from_json("body", "array<string>")).alias("raw"))
-    e = e.where(F.ltrim("raw").startswith("{")).withColumn("b", F.from_json("raw", CHART_SCHEMA))
+    e = p.where(opens_with("body", "[")).select(
+        "payload_id", "symbol", "endpoint", F.explode(parse_json("body", "array<string>")).alias("raw"))
+    e = e.where(opens_with("raw", "{")).withColumn("b", F.from_json("raw", CHART_SCHEMA))
     return e.select(
         "payload_id", norm_symbol("symbol").alias("symbol"),
         F.element_at(F.split("endpoint", "/"), -1).alias("timeframe"),
@@ -87,9 +87,9 @@ def decode_bar_arrays(payloads: DataFrame) -> DataFrame:
 def decode_klines(payloads: DataFrame) -> DataFrame:
     """One row per kline (array of at least 6 values): open time in ms, then OHLCV."""
     p = spread_small_input(payloads.where((F.col("endpoint") == KLINES) & (F.col("status_code") == 200)))
-    e = p.where(F.ltrim("body").startswith("[")).select(
-        "payload_id", "symbol", "timeframe", F.explode(F.from_json("body", "array<string>")).alias("raw"))
-    e = e.where(F.ltrim("raw").startswith("[")).withColumn("v", F.from_json("raw", "array<string>"))
+    e = p.where(opens_with("body", "[")).select(
+        "payload_id", "symbol", "timeframe", F.explode(parse_json("body", "array<string>")).alias("raw"))
+    e = e.where(opens_with("raw", "[")).withColumn("v", F.from_json("raw", "array<string>"))
     e = e.where(F.size("v") >= 6)
     return e.select(
         "payload_id", norm_symbol("symbol").alias("symbol"), map_kline_timeframe(F.col("timeframe")).alias("timeframe"),

@@ -79,9 +79,7 @@ def make_ingest_writer(out_dir: str):
         parts = store.touched_partitions(new)
         if parts:
             stored = read_raw(spark, raw_path)
-            cond = F.lit(False)
-            for p in parts:
-                cond = cond | ((F.col("timeframe") == p["timeframe"]) & (F.col("period") == p["period"]))
+            cond = store.partition_filter(parts, ("timeframe", "period"))
             merged = winners(stored.where(cond).select(*RAW_COLUMNS).unionByName(new.select(*RAW_COLUMNS)))
             merged = materialize(merged)
             (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

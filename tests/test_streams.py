@@ -69,3 +69,19 @@ def test_bar_stream_equals_batch_ingest(spark, odd_dir):
     got = bar_stream.bar_table(spark, out, universe).collect()
     want = ingest.ingest_bars(payloads, universe).collect()
     assert_same_rows(got, want)
+
+
+def test_book_stream_keeps_late_updates(spark, odd_dir):
+    msgs = read_table(spark, odd_dir, "messages")
+    smap = read_table(spark, odd_dir, "symbol_map")
+    work = tempfile.mkdtemp(prefix="late-stream-")
+    # The later part of the feed arrives first.
+    split_into_files(msgs, os.path.join(work, "messages"), 2, F.desc("msg_offset"))
+    out = os.path.join(work, "out")
+    book_stream.start_book_stream(spark, os.path.join(work, "messages"), smap, out, max_files_per_trigger=1).awaitTermination()
+    updates = books.decode_book_updates(msgs, smap)
+    assert_same_rows(book_stream.read_quotes(spark, out).collect(), books.book_quotes(updates).collect())
+    assert_same_rows(book_stream.read_intervals(spark, out).collect(),
+                     books.update_intervals(books.replay_books(updates)).collect())
+    bars = book_stream.publish_minute_bars(spark, out).agg(F.sum("updates")).first()[0]
+    assert bars == books.book_quotes(updates).count()
