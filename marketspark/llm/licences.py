@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketspark.llm.tables import broadcast_if_small
 
 # Spellings that count as equal, after hyphens have become gaps; the later ones see what the earlier ones made.
-SPELLINGS = {"licence": "license", "licences": "licenses", "licenced": "licensed", "sub license": "sublicense",
+SPELLINGS = {"licence": "license", "licences": "licenses", "licenced": "licensed", "sublicence": "sublicense", "sub license": "sublicense",
              "non infringement": "noninfringement", "merchantibility": "merchantability", "organisation": "organization",
              "https": "http"}
 
