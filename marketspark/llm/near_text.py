@@ -247,13 +247,14 @@ def left_over(orders: DataFrame, members: DataFrame, texts: DataFrame) -> DataFr
     blocks = lambda total: F.ceil(total / BLOCK_SHINGLES).cast("int")
     sizes = sets.groupBy("cluster").agg(blocks(F.sum(F.when(F.col("outside"), F.size("shingles")))).alias("ones"),
                                         blocks(weight).alias("twos"))
-    sets = sets.join(sizes, "cluster")
+    sets = sets.join(broadcast_if_small(materialize(sizes)), "cluster")
     spot = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     one = sets.where("outside").withColumn("i", spot("ones")).withColumn("j", every("twos"))
     two = sets.withColumn("outside", F.lit(False)).withColumn("j", spot("twos")).withColumn("i", every("ones"))
     columns = ["cluster", "i", "j", "outside", "component", "shingles"]
-    return (one.select(columns).unionByName(two.select(columns)).groupBy("cluster", "i", "j")
+    # Dealt by block: rows that lie together by cluster would otherwise stay so, a large cluster in one task.
+    return (one.select(columns).unionByName(two.select(columns)).repartition("cluster", "i", "j").groupBy("cluster", "i", "j")
             .applyInPandas(linked_components, "a long, b long").distinct())
 
 
