@@ -206,16 +206,16 @@ def replace_symbol_history(spark, data_dir):
     stored = stored_daily(read_table(spark, data_dir, "bars")).withColumn("origin", F.lit("stored"))
     stored = stored.withColumn("period", F.date_format("timestamp", "yyyy"))
     name = store.table_name("daily_history")
-    store.create_table(spark, name, f"{folder}/v1", stored.select("symbol", "timestamp", "open", "high", "low", "close",
-                                                                  "volume", "origin", "period"),
-                       partition_cols=["period"])
+    store.publish(spark, name, f"{folder}/v1", stored.select("symbol", "timestamp", "open", "high", "low", "close",
+                                                             "volume", "origin", "period"),
+                  partition_cols=["period"])
     incoming = fetched_daily(read_table(spark, data_dir, "payloads")).select(
         "symbol", "timestamp", "open", "high", "low", "close", "volume").withColumn(
         "period", F.date_format("timestamp", "yyyy"))
     table = spark.table(name)
     keep = table.join(incoming.select("symbol").distinct(), "symbol", "left_anti")
     staged = keep.unionByName(incoming.withColumn("origin", F.lit("incoming")).select(*table.columns))
-    store.swap_in(spark, name, f"{folder}/v2", staged, partition_cols=["period"])
+    store.publish(spark, name, f"{folder}/v2", staged, partition_cols=["period"])
     return spark.table(name).select("symbol", "timestamp", "open", "high", "low", "close", "volume", "origin")
 
 

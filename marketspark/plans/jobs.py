@@ -172,14 +172,14 @@ def fund_metrics_load(spark, data_dir):
     folder = run_folder(spark, "fund_metrics_load")
     payloads = read_table(spark, data_dir, "payloads")
     bars = fetched_bars(payloads).select("symbol", "timestamp", "open", "high", "low", "close", "volume")
-    # Replace each loaded symbol's stored daily history: staged write, then swap.
+    # Replace each loaded symbol's stored daily history by publishing a new version.
     stored = ingest.stored_daily(read_table(spark, data_dir, "bars")).withColumn(
         "period", F.date_format("timestamp", "yyyy"))
     name = store.table_name("fund_daily")
-    store.create_table(spark, name, f"{folder}/v1", stored, partition_cols=["period"])
+    store.publish(spark, name, f"{folder}/v1", stored, partition_cols=["period"])
     keep = spark.table(name).join(bars.select("symbol").distinct(), "symbol", "left_anti")
     staged = keep.unionByName(bars.withColumn("period", F.date_format("timestamp", "yyyy")).select(*keep.columns))
-    store.swap_in(spark, name, f"{folder}/v2", staged, partition_cols=["period"])
+    store.publish(spark, name, f"{folder}/v2", staged, partition_cols=["period"])
     bars.write.mode("overwrite").option("header", True).partitionBy("symbol").csv(f"{folder}/exports/csv")
     bars.write.mode("overwrite").partitionBy("symbol").parquet(f"{folder}/exports/parquet")
     m = load_metrics(bars)

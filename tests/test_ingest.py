@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketspark.plans import ingest
@@ -60,16 +61,27 @@ def test_replace_symbol_history(spark, odd_dir):
     assert not ({r.symbol for r in incoming} & {r.symbol for r in stored_syms})
 
 
-def test_swap_leaves_table_when_staged_write_fails(spark, tmp_path):
-    df = spark.createDataFrame([("A", "2026", 1.0)], "symbol string, period string, v double")
-    name = store.table_name("swap_test")
-    store.create_table(spark, name, str(tmp_path / "v1"), df, partition_cols=["period"])
-    bad = df.withColumn("v", F.raise_error(F.lit("boom")).cast("double"))
-    try:
-        store.swap_in(spark, name, str(tmp_path / "v2"), bad, partition_cols=["period"])
-    except Exception:
-        pass
-    assert [r.v for r in spark.table(name).collect()] == [1.0]
+@pytest.mark.parametrize("step", ["write", "register", "switch"])
+def test_failed_replacement_keeps_the_old_rows(spark, tmp_path, monkeypatch, step):
+    rows = spark.range(5).select("id", F.lit("2026").alias("period"))
+    name = store.publish(spark, store.table_name("replacement_test"), str(tmp_path / "v1"), rows, ["period"])
+    new = rows.withColumn("id", F.col("id") + 10)
+
+    def fail(*_):
+        raise RuntimeError(step)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception):
+        if step == "write":
+            store.publish(spark, name, str(tmp_path / "v2"), rows.withColumn("id", F.raise_error(F.lit(step)).cast("long")), ["period"])
+        elif step == "register":
+            patch.setattr(store, "create_table", fail)
+            store.publish(spark, name, str(tmp_path / "v2"), new, ["period"])
+        else:
+            patch.setattr(type(spark), "sql", fail)
+            store.publish(spark, name, str(tmp_path / "v2"), new, ["period"])
+    assert {r.id for r in spark.table(name).collect()} == set(range(5))
+    store.publish(spark, name, str(tmp_path / "v3"), new, ["period"])
+    assert {r.id for r in spark.table(name).collect()} == set(range(10, 15))
 
 
 def test_decoders_survive_dirty_payloads(spark, odd_dir):
