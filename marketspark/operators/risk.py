@@ -8,7 +8,7 @@ map-side; no operator gathers a whole series into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspark.functions.columns import SQRT_252, TRADING_DAYS, nan_to_null, pearson
@@ -219,6 +219,42 @@ def moving_averages(daily: DataFrame, windows=(20, 50)) -> DataFrame:
     return series.unframe(f).select("symbol", "timestamp", "close", *[f"sma_{n}" for n in windows])
 
 
+def crossover_backtest(daily: DataFrame, fast: int = 20, slow: int = 50, block: int | None = None) -> DataFrame:
+    """Result per symbol of holding it only after days whose fast average of close lies above the slow one.
+
+    Trading starts with the bar after the `slow`-th. Growth is summed as logarithms per block of positions;
+    a summary of each block (growth, highest and lowest point, deepest fall) gives the drawdown of the whole
+    history, so no symbol is read by a single task.
+    """
+    # Two bars more than the slow frame needs, for the signals of the two bars before.
+    f = series.framed(daily.select("symbol", "pos", "close", "r"), "pos", before=slow + 1, block=block)
+    mean = lambda n: F.avg("close").over(series.frame_window(["symbol"], "pos", n - 1))
+    order = series.block_window(["symbol"], "pos")
+    f = f.withColumn("_up", mean(fast) - mean(slow) > 1e-9 * mean(slow))
+    held = (F.col("pos") > slow) & F.lag("_up").over(order)
+    before = (F.col("pos") > slow + 1) & F.lag("_up", 2).over(order)
+    f = f.withColumn("held", held).withColumn("entry", held & ~before)
+    f = f.where(~F.col("_halo") & (F.col("pos") > slow)).withColumn("g", F.when(F.col("held"), F.col("r")).otherwise(0.0))
+    f = f.withColumn("level", F.sum(F.log1p("g")).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    f = f.withColumn("fall", F.col("level") - F.greatest(F.lit(0.0), F.max("level").over(
+        order.rowsBetween(Window.unboundedPreceding, 0))))
+    blocks = f.groupBy("symbol", "_blk").agg(
+        F.sum(F.log1p("g")).alias("growth"), F.max("level").alias("top"), F.min("level").alias("low"), F.min("fall").alias("fall"))
+    earlier = Window.partitionBy("symbol").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("start", F.coalesce(F.sum("growth").over(earlier), F.lit(0.0)))
+    blocks = blocks.withColumn("peak", F.greatest(F.lit(0.0), F.max(F.col("start") + F.col("top")).over(earlier)))
+    falls = blocks.groupBy("symbol").agg(
+        F.min(F.least("fall", F.col("start") + F.col("low") - F.col("peak"))).alias("fall"))
+    totals = f.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("days"), F.count_if("held").alias("days_held"), F.count_if("entry").alias("entries"),
+        F.expm1(F.sum(F.log1p("g"))).alias("strategy_return"), F.expm1(F.sum(F.log1p("r"))).alias("hold_return"),
+        F.avg("g").alias("mu"), F.stddev_samp("g").alias("sd"))
+    return totals.join(falls, "symbol").select(
+        "symbol", "days", "days_held", "entries", "strategy_return", "hold_return",
+        F.when(F.col("sd") > 0, F.col("mu") / F.col("sd") * SQRT_252).alias("sharpe_ratio"),
+        F.expm1("fall").alias("max_drawdown"))
+
+
 def rolling_statistics(daily: DataFrame, windows=(30, 90, 252)) -> DataFrame:
     """Full-frame statistics of returns per symbol, bar and window length.
 

@@ -46,6 +46,10 @@ def moving_averages(spark, data_dir, windows=(20, 50)):
     return risk.moving_averages(_daily(spark, data_dir), windows)
 
 
+def crossover_backtest(spark, data_dir):
+    return risk.crossover_backtest(_daily_reused(spark, data_dir))
+
+
 def rolling_statistics(spark, data_dir, windows=(30, 90, 252)):
     return risk.rolling_statistics(_daily(spark, data_dir), windows)
 
@@ -144,8 +148,10 @@ def pair_signals(spark, data_dir, min_corr=0.7, min_z=1.5, max_half_life=30, min
     return pairs.pair_signals(_daily_reused(spark, data_dir), min_corr, min_z, max_half_life, min_obs)
 
 
-def rolling_correlation(spark, data_dir, windows=(30, 90, 252)):
-    return pairs.rolling_correlation(_daily(spark, data_dir), windows)
+def rolling_correlation(spark, data_dir, windows=(30, 90, 252), wanted: list[tuple[str, str]] | None = None):
+    """Rolling correlations of all pairs, or only of the `wanted` symbol pairs, in either order."""
+    chosen = wanted and spark.createDataFrame([sorted(p) for p in wanted], "symbol1 string, symbol2 string")
+    return pairs.rolling_correlation(_daily(spark, data_dir), windows, chosen)
 
 
 def correlated_pair_prices(spark, data_dir, min_corr: float = 0.9):

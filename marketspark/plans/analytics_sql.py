@@ -447,3 +447,20 @@ SELECT CAST(row_number() OVER (ORDER BY m.volatility_pct DESC NULLS LAST, f.expe
        f.symbol, f.name, f.index_tracked, m.volatility_pct, f.expense_ratio
 FROM f LEFT JOIN m USING (symbol)
 """
+
+CROSSOVER_BACKTEST_SQL = DAILY_BARS_CTE + """
+, a AS (SELECT symbol, ts, r, row_number() OVER w AS p,
+               avg(close) OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS fast,
+               avg(close) OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS slow
+        FROM daily WINDOW w AS (PARTITION BY symbol ORDER BY ts))
+, h AS (SELECT *, p > 50 AND lag(fast - slow > 1e-9 * slow) OVER (PARTITION BY symbol ORDER BY ts) AS held FROM a)
+, e AS (SELECT *, CASE WHEN held THEN r ELSE 0 END AS g,
+               held AND NOT lag(held) OVER (PARTITION BY symbol ORDER BY ts) AS entry FROM h)
+, q AS (SELECT *, product(1 + g) OVER (PARTITION BY symbol ORDER BY ts) AS equity FROM e WHERE p > 50)
+, m AS (SELECT *, greatest(1, max(equity) OVER (PARTITION BY symbol ORDER BY ts)) AS peak FROM q)
+SELECT symbol, count(*) AS days, count(*) FILTER (held) AS days_held, count(*) FILTER (entry) AS entries,
+       product(1 + g) - 1 AS strategy_return, product(1 + r) - 1 AS hold_return,
+       CASE WHEN stddev_samp(g) > 0 THEN avg(g) / stddev_samp(g) * sqrt(252) END AS sharpe_ratio,
+       min(equity / peak - 1) AS max_drawdown
+FROM m GROUP BY symbol
+"""

@@ -62,10 +62,11 @@ def canonical_from_files(raw: DataFrame) -> DataFrame:
     return d.select(*schemas.CANONICAL_COLUMNS)
 
 
-def _new_store(spark: SparkSession, job: str, rows: DataFrame) -> str:
-    """Create a bar table for this run, holding `rows` (which may be empty)."""
+def new_bar_table(spark: SparkSession, job: str) -> str:
+    """Create an empty canonical bar table."""
     folder = run_folder(spark, job)
     name = store.table_name(job)
+    rows = spark.createDataFrame([], schemas.CANONICAL_BARS)
     store.create_table(spark, name, f"{folder}/bars", rows.withColumn("period", store.period_of("timeframe", "timestamp")))
     return name
 
@@ -82,8 +83,7 @@ def bar_file_load(spark, data_dir):
     Returns the stored table. Loading the same files a second time adds no rows.
     """
     raw = read_table(spark, data_dir, "bars")
-    empty = canonical_from_files(raw).limit(0)
-    name = _new_store(spark, "bar_file_load", empty)
+    name = new_bar_table(spark, "bar_file_load")
     load_bar_files(spark, raw, name)
     return spark.table(name).drop("period").select(*schemas.CANONICAL_COLUMNS)
 
@@ -166,7 +166,7 @@ def append_new_bars(spark, data_dir):
     Returns every row of the table after the merge with its origin.
     """
     raw = read_table(spark, data_dir, "bars")
-    name = _new_store(spark, "append_new_bars", canonical_from_files(raw).limit(0))
+    name = new_bar_table(spark, "append_new_bars")
     load_bar_files(spark, raw, name)
     incoming = ingest_bars(read_table(spark, data_dir, "payloads"), read_table(spark, data_dir, "universe"))
     inc = incoming.select(*KEY, "open", "high", "low", "close", "volume", "vwap", "returns", "log_returns",
@@ -441,33 +441,24 @@ def symbol_metadata(spark, data_dir, as_of=AS_OF):
 
 
 def demo_validation_run(spark, data_dir, as_of=AS_OF):
-    """Validate daily payloads and their rows, load only fully valid symbols, report integrity and freshness."""
+    """Validate daily payloads and their rows, load only fully valid symbols, report integrity and freshness.
+
+    The bars of loaded symbols are stored in a new table partitioned by year.
+    """
     payloads = read_table(spark, data_dir, "payloads")
-    env = payloads.where(F.col("endpoint") == pl.ENVELOPE)
-    checks = quality.validate_payloads(env)
-    syms = env.select(norm_symbol("symbol").alias("symbol")).distinct()
-    valid_ids = checks.where("valid").select("payload_id")
-    pv = (checks.where("valid").select(norm_symbol("symbol").alias("symbol")).distinct()
-          .withColumn("payload_valid", F.lit(True)))
-    # Non-numeric fields decode to NULL, so they fail the presence test below.
-    typed = (pl.decode_bar_envelopes(env.join(valid_ids, "payload_id", "left_semi"))
-             .where(F.col("date").isNotNull()))
-    day = first_loaded(typed, ["symbol", "date"], ["open", "high", "low", "close", "volume"],
-                       order=("fetched_at", "payload_id"))
-    o, h, lo, c, v = (F.col(x) for x in ("open", "high", "low", "close", "volume"))
-    present = o.isNotNull() & h.isNotNull() & lo.isNotNull() & c.isNotNull() & v.isNotNull()
-    finite = ~F.isnan(o) & ~F.isnan(h) & ~F.isnan(lo) & ~F.isnan(c)
-    good = present & finite & (o > 0) & (h > 0) & (lo > 0) & (c > 0) & (v >= 0) \
-        & (h >= F.greatest(o, c)) & (lo <= F.least(o, c))
-    per = day.groupBy("symbol").agg(F.count(F.lit(1)).alias("rows"), F.count_if(good).alias("valid_rows"),
-                                    F.max("date").alias("last_date"))
-    j = syms.join(pv, "symbol", "left").join(per, "symbol", "left")
-    asof = F.lit(as_of).cast("date")
-    rows_c = F.coalesce("rows", F.lit(0)).cast("long")
-    valid_c = F.coalesce("valid_rows", F.lit(0)).cast("long")
-    age = F.datediff(asof, F.col("last_date"))
-    return j.select(
-        "symbol", F.coalesce("payload_valid", F.lit(False)).alias("payload_valid"), rows_c.alias("rows"),
-        valid_c.alias("valid_rows"), F.when(rows_c > 0, valid_c / rows_c).alias("valid_rate"),
-        (F.coalesce("payload_valid", F.lit(False)) & (rows_c == valid_c) & (rows_c > 0)).alias("loaded"),
-        "last_date", age.alias("age_days"), (age <= expected_age(asof) + 1).alias("fresh"))
+    checked = materialize(quality.checked_daily_bars(payloads))
+    verdicts = materialize(quality.fetch_verdicts(payloads, checked))
+    passing = checked.join(verdicts.where("loaded").select("symbol"), "symbol", "left_semi").drop("errors")
+    store.create_table(spark, store.table_name("validated_daily"), f"{run_folder(spark, 'demo_validation_run')}/bars",
+                       passing.withColumn("period", F.date_format("date", "yyyy")), partition_cols=["period"])
+    day = F.lit(as_of).cast("date")
+    age = F.datediff(day, F.col("last_date"))
+    return verdicts.select(
+        "symbol", "payload_valid", "rows", "valid_rows",
+        F.when(F.col("rows") > 0, F.col("valid_rows") / F.col("rows")).alias("valid_rate"), "loaded", "last_date",
+        age.alias("age_days"), (age <= expected_age(day) + 1).alias("fresh"))
+
+
+def fetch_alerts(spark, data_dir):
+    """Wanted bar series whose latest vendor response failed or that were never fetched."""
+    return quality.fetch_alerts(read_table(spark, data_dir, "universe"), read_table(spark, data_dir, "payloads"))

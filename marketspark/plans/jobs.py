@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from marketspark.functions import series
 from marketspark.functions.columns import SQRT_252, norm_symbol
-from marketspark.operators import events, funds as fund_ops, pairs, risk
+from marketspark.operators import events, funds as fund_ops, pairs, quality, risk
 from marketspark.plans import analytics, ingest
 from marketspark.session import materialize, run_folder
 from marketspark.sources import payloads as pl, store
-from marketspark.sources.bars import daily_series, first_loaded
+from marketspark.sources.bars import daily_bars, daily_series, first_loaded
 from marketspark.sources.tables import read_table
 
 AS_OF = ingest.AS_OF
@@ -57,14 +57,21 @@ def daily_report(spark, data_dir, as_of=AS_OF):
     return report
 
 
-def nightly_fund_update(spark, data_dir, as_of=AS_OF, days: int = 5):
-    """Add newly fetched fund bars not yet stored, then report the last 30 bars of every symbol."""
+def new_daily_table(spark, data_dir) -> str:
+    """Create a table of the landed daily bars for `nightly_fund_update` to keep up to date; returns its name."""
+    stored = daily_bars(read_table(spark, data_dir, "bars")).select("symbol", "timestamp", "open", "high", "low", "close",
+                                                                    "volume")
+    return store.create_table(spark, store.table_name("nightly_daily"), f"{run_folder(spark, 'nightly_daily')}/bars",
+                              stored.withColumn("period", F.date_format("timestamp", "yyyy")), partition_cols=["period"])
+
+
+def nightly_fund_update(spark, data_dir, as_of=AS_OF, days: int = 5, table: str | None = None):
+    """Add newly fetched fund bars not yet stored, then report the last 30 bars of every symbol.
+
+    `table` names the stored daily table to update; without it, one is made from the landed bars.
+    """
     folder = run_folder(spark, "nightly_fund_update")
-    raw = read_table(spark, data_dir, "bars")
-    stored = daily_series(raw).select("symbol", "timestamp", "open", "high", "low", "close", "volume")
-    name = store.table_name("nightly_daily")
-    store.create_table(spark, name, f"{folder}/daily", stored.withColumn("period", F.date_format("timestamp", "yyyy")),
-                       partition_cols=["period"])
+    name = table or new_daily_table(spark, data_dir)
     day = F.lit(as_of).cast("date")
     fetched = fetched_bars(read_table(spark, data_dir, "payloads"), ("open", "high", "low", "close"))
     fetched = fetched.join(fund_symbols(read_table(spark, data_dir, "funds")), "symbol", "left_semi")
@@ -78,6 +85,49 @@ def nightly_fund_update(spark, data_dir, as_of=AS_OF, days: int = 5):
     return report
 
 
+def update_validated_bars(spark, table: str, payloads: DataFrame, report_folder: str) -> DataFrame:
+    """Load the fetched daily bars of fully valid symbols into the stored table (symbol, date, ..., period).
+
+    A symbol loads whole or not at all, and stored bars never change, so a second run adds nothing. The rules
+    that kept symbols out are written to `report_folder`/rejected. Returns, per symbol stored or fetched, the
+    fetched, invalid and added bars, and the count and date range of its history read back from the table.
+    """
+    checked = materialize(quality.checked_daily_bars(payloads))
+    verdicts = materialize(quality.fetch_verdicts(payloads, checked))
+    (checked.join(verdicts.where("not loaded").select("symbol"), "symbol", "left_semi")
+     .select("symbol", F.explode("errors").alias("rule")).groupBy("symbol", "rule").count()
+     .write.json(f"{report_folder}/rejected"))
+    passing = checked.join(verdicts.where("loaded").select("symbol"), "symbol", "left_semi").drop("errors")
+    added = store.append_unseen(spark, table, passing.withColumn("period", F.date_format("date", "yyyy")),
+                                ["symbol", "date"], partition_cols=["period"])
+    history = spark.table(table).groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("records"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    fetched = verdicts.select("symbol", F.col("rows").alias("fetched"), (F.col("rows") - F.col("valid_rows")).alias("invalid"),
+                              "loaded")
+    report = (fetched.join(added.groupBy("symbol").agg(F.count(F.lit(1)).alias("added")), "symbol", "left")
+              .join(history, "symbol", "full").fillna(0, ["fetched", "invalid", "added", "records"]).fillna(False, ["loaded"]))
+    return report.select("symbol", "fetched", "invalid", "loaded", "added", "records", "first_date", "last_date")
+
+
+def new_dated_table(spark, data_dir) -> str:
+    """Create a table of the landed daily bars, one per symbol and UTC date, for `update_validated_bars`."""
+    bars = ingest.stored_daily(read_table(spark, data_dir, "bars")).withColumn("date", F.to_date("timestamp"))
+    bars = bars.groupBy("symbol", "date").agg(
+        F.min(F.struct("timestamp", "open", "high", "low", "close", "volume")).alias("b")).select("symbol", "date", "b.*")
+    return store.create_table(
+        spark, store.table_name("validated_daily"), f"{run_folder(spark, 'validated_daily')}/bars",
+        bars.drop("timestamp").withColumn("period", F.date_format("date", "yyyy")), partition_cols=["period"])
+
+
+def validated_bar_update(spark, data_dir, table: str | None = None):
+    """Update stored daily bars from landed responses, all or nothing per symbol, and verify each history.
+
+    `table` names the stored table to update; without it, one is made from the landed bars.
+    """
+    return update_validated_bars(spark, table or new_dated_table(spark, data_dir), read_table(spark, data_dir, "payloads"),
+                                 run_folder(spark, "validated_bar_update"))
+
+
 # Minute and monthly update -------------------------------------------------------------
 
 def month_metrics(bars: DataFrame, min_bars: int = 20) -> DataFrame:
@@ -96,7 +146,7 @@ def minute_bar_update(spark, data_dir, as_of=AS_OF, keep_days: int = 30):
     funds = read_table(spark, data_dir, "funds")
     raw = read_table(spark, data_dir, "bars")
     # The stored bar table, keyed by (symbol, timeframe, timestamp), partitioned by timeframe and period.
-    name = ingest._new_store(spark, "minute_bar_update", ingest.canonical_from_files(raw).limit(0))
+    name = ingest.new_bar_table(spark, "minute_bar_update")
     ingest.load_bar_files(spark, raw, name)
     day = F.lit(as_of).cast("date")
     fetched = fetched_bars(payloads, ("open", "high", "low", "close")).join(fund_symbols(funds), "symbol", "left_semi")
@@ -238,12 +288,13 @@ def fund_profile_load(spark, data_dir):
 
 # Analytics runs ------------------------------------------------------------------------
 
-def analytics_tables_refresh(spark, data_dir, calculated_at=None):
+def analytics_tables_refresh(spark, data_dir, calculated_at=None, results_dir: str | None = None):
     """Recompute beta, pair correlations, volatility metrics and events; append each to its result table.
 
-    Returns the rows of the four result tables written by this run, tagged by table.
+    The tables lie in `results_dir` and keep the rows of earlier runs; without it, a new folder is used.
+    Returns the row count of each table after this run.
     """
-    folder = run_folder(spark, "analytics_tables_refresh")
+    folder = results_dir or run_folder(spark, "analytics_tables_refresh")
     daily = materialize(daily_series(read_table(spark, data_dir, "bars")))
     stamp = F.lit(calculated_at).cast("timestamp") if calculated_at else F.current_timestamp()
     results = {

@@ -20,6 +20,7 @@ CASES = [
     ("event_study", "EVENT_STUDY_SQL"),
     ("symbol_coverage", "SYMBOL_COVERAGE_SQL"),
     ("monthly_high_low", "MONTHLY_HIGH_LOW_SQL"),
+    ("crossover_backtest", "CROSSOVER_BACKTEST_SQL"),
     ("rolling_statistics", "ROLLING_STATISTICS_SQL"),
     ("rolling_correlation", "ROLLING_CORRELATION_SQL"),
     ("gate_valid_symbols", "GATE_VALID_SYMBOLS_SQL"),

@@ -16,7 +16,7 @@ from tests.helpers import assert_same_rows
 
 def test_bar_file_load_is_idempotent(spark, odd_dir):
     raw = read_table(spark, odd_dir, "bars")
-    name = ingest._new_store(spark, "test_load", ingest.canonical_from_files(raw).limit(0))
+    name = ingest.new_bar_table(spark, "test_load")
     first = ingest.load_bar_files(spark, raw, name).count()
     again = ingest.load_bar_files(spark, raw, name).count()
     assert first > 0 and again == 0
