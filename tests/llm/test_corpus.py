@@ -131,6 +131,22 @@ def test_personal_data_spans(spark):
             assert found == (["id-4711-0815x"] if r.doc_id == 500 else [])
 
 
+def test_identifiers_found_by_context_and_shape(spark):
+    # All names, numbers and keys are made up for the test.
+    name = lambda k: chr(97 + k % 26) + chr(97 + k // 26)
+    cards = [c for c in (f"4111 1111 {k:04d} 1111" for k in range(1000)) if PLAIN["card"][1](c.replace(" ", ""), c)][:30]
+    rows = [(k, f'owner = "{name(k)}.miller@corp.example" paid', "s") for k in range(60)]
+    rows += [(100 + k, f"charged {card} today", "s") for k, card in enumerate(cards)]
+    more = {200: ('x owner = "anna_miller" y', ["anna_miller"]), 201: ('{"owner"= "josé"}', ["josé"]), 202: ("owner='k-77'", ["k-77"]),
+            203: ("charged 4111 1111 1111 1112 today", ["4111 1111 1111 1112"]), 204: ("charged 12-34567 today", []),
+            207: ("owner: id-77 20 times", []), 208: ("owner=id-77 20 times", ["id-77"]),
+            205: ("charged twice today", []), 206: ('colour = "anna_miller"', [])}
+    texts = {k: text for k, (text, _) in more.items()}
+    found = {r.doc_id: r for r in personal_data.personal_data(docs(spark, rows + [(k, t, "s") for k, t in texts.items()])).collect()}
+    assert all(len(found[k].base) == 1 and not found[k].context for k, _, _ in rows)
+    assert {k: [texts[k][x.start:x.end] for x in found[k].context] for k in more} == {k: want for k, (_, want) in more.items()}
+
+
 def test_chat_logs_fold_and_read_back(spark):
     hard = "\\<|end|>\n<|turn|>\\\\<\\|text|>"
     log = [(1, 1, 1, "start", "user", "dra"), (1, 2, 1, "delta", None, "ft"), (1, 3, 1, "edit", None, hard), (1, 5, 2, "delta", None, "b"),
