@@ -174,6 +174,23 @@ def test_licences_by_canonical_text(spark):
     assert got[5].digest is None and got[4].digest is None
 
 
+def test_longer_licences_in_their_usual_variants(spark):
+    # Holders and years are made up for the test.
+    whole = {name: f"{title}\n\n{body}" for name, title, body in licences.KNOWN}
+    bsd = re.sub(r"(?m)^ *[0-9]\. ", "  * ", whole["BSD-3-Clause"]).replace("the copyright holder nor", "Example Org nor")
+    texts = list(whole.items()) + [
+        ("Apache-2.0", whole["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2024 Someone")),
+        ("Apache-2.0", whole["Apache-2.0"].split("APPENDIX:")[0]),
+        ("BSD-3-Clause", bsd.replace("\n\n", "\n\nCopyright (c) 2024, Someone\nAll rights reserved.\n\n", 1)),
+        ("GPL-2.0", re.sub(r"51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place, Suite 330, Boston, MA 02111-1307",
+                           whole["GPL-2.0"])),
+        (None, whole["GPL-3.0"][:20_000])]
+    rows = [(k, text, "s") for k, (_, text) in enumerate(texts)]
+    got = {r.doc_id: r.licence for r in licences.licences(docs(spark, rows), licences.known_digests(spark)).collect()}
+    assert [got[k] for k in range(len(texts))] == [name for name, _ in texts]
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "GPL-2.0", "GPL-3.0"} <= set(whole)
+
+
 def test_boilerplate_lines(spark):
     rows = [(k, f"own {k}\n shared \nrare {k % 3}", f"s{k}") for k in range(12)]
     rows += [(50 + k, "one site\n\nmore", "s1") for k in range(30)] + [(90, None, "s1"), (91, "shared", None), (91, "shared", None)]
