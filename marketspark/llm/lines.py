@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketspark.llm.tables import broadcast_if_small
 from marketspark.session import materialize
 
-MIN_SITES = 10
+MIN_SITES = 9
 # Sketches of 2**8 registers have a standard error of 6.5 %; the band of exact counts is four times that.
 SKETCH_BITS = 8
 BAND = 0.26

@@ -199,6 +199,12 @@ def test_boilerplate_lines(spark):
     assert got[50] == ("one site\n\nmore", 0) and got[90] == (None, 0) and got[91] == ("", 1)
 
 
+def test_a_line_on_nine_sources_is_boilerplate(spark):
+    rows = [(k, "on nine\non eight" if k < 8 else "on nine", f"s{k}") for k in range(9)]
+    got = {r.doc_id: r.text for r in lines.without_boilerplate(docs(spark, rows)).collect()}
+    assert got == {0: "on nine\non eight", **{k: "on eight" for k in range(1, 8)}, 8: ""}
+
+
 def test_mixture_follows_weights(spark):
     rows = [(k, "t", "big" if k % 10 else "small") for k in range(20_000)] + [(90_000, None, None)]
     got = mixing.mixed(docs(spark, rows), {"big": 1, "small": 3}, size=2.0)
