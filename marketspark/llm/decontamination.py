@@ -23,12 +23,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 WORD = re.compile(r"\w+")
 # Edits allowed for each character of an item.
 ERROR_RATE = 0.06
+# Items with fewer characters in their words are phrases that any text may hold, and are not looked for.
+MIN_ITEM_CHARS = 40
 # Characters of benchmark text that one pass looks for; a larger benchmark is worked off in several passes.
 BLOCK_CHARS = 4_000_000
 
 
+def lower(text: str) -> str:
+    """Lower case of the same length: only the dotted capital I would become two characters."""
+    return text.replace("\u0130", "i").lower()
+
+
 def plain(text: str) -> str:
-    return f" {' '.join(WORD.findall(text.lower()))} "
+    return f" {' '.join(WORD.findall(lower(text)))} "
 
 
 def closest_end(pattern: dict[str, int], size: int, text: str) -> tuple[int, int]:
@@ -67,7 +74,7 @@ class Finder:
         places: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
             item = plain(text)
-            if not item.strip():
+            if len(item) < MIN_ITEM_CHARS:
                 continue
             budget = int(len(item) * error_rate)
             cuts = [len(item) * k // (budget + 1) for k in range(budget + 2)]
@@ -102,7 +109,7 @@ class Finder:
         if not found:
             return []
         # Offsets of words, to lead positions in the plain text back to the text itself.
-        spans, at, starts = [m.span() for m in WORD.finditer(text.lower())], 1, []
+        spans, at, starts = [m.span() for m in WORD.finditer(lower(text))], 1, []
         for a, b in spans:
             starts.append(at)
             at += b - a + 1
@@ -123,7 +130,7 @@ def finders(benchmark: DataFrame, error_rate: float) -> Iterator[Finder]:
 def leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
     """(doc_id, item_id, start, end, distance): every occurrence of a benchmark item in a document.
 
-    Null and empty texts and items match nothing. Repeated items are looked up once, repeated documents give
+    Null and empty texts match nothing, nor do items of fewer than MIN_ITEM_CHARS characters. Repeated items are looked up once, repeated documents give
     repeated rows, and other columns are ignored. start and end are code points, end exclusive; distance
     counts edits between the lower-cased words of both.
     """

@@ -36,22 +36,26 @@ def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, removed: st
     """docs (doc_id, text, source, ...) with cleaned texts, and the number of lines taken from each.
 
     A line, compared without outer blanks, is boilerplate when it occurs under min_sites sources or more.
-    Its first occurrence (smallest doc_id, then position) stays and all others go, so nothing is lost from
+    Its first occurrence (smallest doc_id, then text, then position) stays and all others go, so nothing is lost from
     the corpus. Blank lines stay. Null texts stay null; a null source is no site; rows without a doc_id
-    are counted but not changed; repeated rows are changed alike. Other columns pass through; `removed`
-    must not be among them.
+    are counted but not changed. Rows that share a doc_id are cleaned each by its own text; wholly repeated rows are
+    changed alike. Other columns pass through, whatever their names; `removed` must not be among them.
     """
     if removed.lower() in {c.lower() for c in docs.columns}:
         raise ValueError(f"docs already has the column {removed}")
+    own = F.xxhash64("text")
     lines = materialize(
-        docs.select("doc_id", F.col("source").alias("site"), F.posexplode(F.split("text", "\n")).alias("place", "words"))
+        docs.select("doc_id", own.alias("own"), F.col("source").alias("site"),
+                    F.posexplode(F.split("text", "\n")).alias("place", "words"))
         .withColumn("words", F.btrim("words", F.lit(" \t\r"))).where("words != ''")
-        .select(F.xxhash64("words").alias("line"), "site", F.struct("doc_id", "place").alias("at")))
+        .select(F.xxhash64("words").alias("line"), "site", F.struct("doc_id", "own", "place").alias("at")))
     found = broadcast_if_small(materialize(boilerplate_lines(lines.where("at.doc_id is not null"), min_sites)))
-    gone = (lines.join(found, "line").where("at != first").groupBy(F.col("at.doc_id").alias("_gone_id"))
-            .agg(F.collect_set("at.place").alias("_gone")))
-    kept = F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains("_gone", place))
-    joined = docs.join(gone, F.col("doc_id") == F.col("_gone_id"), "left")
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
-    return joined.select(*[text if c == "text" else F.col(f"`{c}`") for c in docs.columns],
-                         F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).alias(removed))
+    gone = (lines.join(found, "line").where("at != first").groupBy("at.doc_id", "at.own")
+            .agg(F.collect_set("at.place").alias("places")))
+    # Rows travel as one column, so that no name of theirs can clash.
+    rows = docs.select("doc_id", own.alias("own"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    kept = F.filter(F.split("row.text", "\n"), lambda line, place: ~F.array_contains("places", place))
+    text = F.when(F.col("places").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n")).alias("text")
+    return rows.join(gone, ["doc_id", "own"], "left").select(
+        *[text if c == "text" else F.col(f"row.`{c}`") for c in docs.columns],
+        F.when(F.col("places").isNull(), 0).otherwise(F.size("places")).alias(removed))

@@ -16,6 +16,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketspark.llm.tables import broadcast_if_small
+from marketspark.session import materialize
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SMOOTHING = 0.7
@@ -66,17 +69,20 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, size: float
           copy: str = "copy") -> DataFrame:
     """docs, each row repeated by its count, in a random order over all partitions; `copy` numbers repetitions.
 
-    Repeated rows (same doc_id) get the same count. A document of any length or a null text counts as one row.
-    All columns are kept; `copy` must not be among them. See source_rates for the weights.
+    Rows with the same doc_id get the same count; for rows without one, those with the same text do. A document of any
+    length or a null text counts as one row. All columns are kept, whatever their names; `copy` must not be among them.
+    See source_rates for the weights.
     """
     if copy.lower() in {c.lower() for c in docs.columns}:
         raise ValueError(f"docs already has the column {copy}")
-    rates = source_rates(docs, weights, size).select(F.col("source").alias("_source"), F.col("rate").alias("_rate"))
-    share = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 11) / F.lit(float(2**53))
+    rates = broadcast_if_small(materialize(source_rates(docs, weights, size)).withColumnRenamed("source", "rated"))
+    draw = lambda number: F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit(number), "text")).otherwise(F.xxhash64(F.lit(number), "doc_id"))
     count = F.pandas_udf(poisson_counts, "long")
-    order = F.xxhash64(F.lit(seed + 1), "doc_id", copy)
-    return (docs.join(rates, F.col("source").eqNullSafe(F.col("_source")), "left")
-            .withColumn("_count", count(share, F.col("_rate"))).where("_count > 0")
-            .withColumn(copy, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_count"))))
-            .withColumn("_order", order).repartition("_order").sortWithinPartitions("_order")
-            .select(*[F.col(f"`{c}`") for c in docs.columns], copy))
+    # Rows travel as one column, so that no name of theirs can clash.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("source").alias("of"),
+                       (F.shiftrightunsigned(draw(seed), 11) / F.lit(float(2**53))).alias("share"), draw(seed + 1).alias("place"))
+    return (rows.join(rates, F.col("of").eqNullSafe(F.col("rated")), "left")
+            .withColumn("count", count("share", "rate")).where("count > 0")
+            .select("row", "place", F.explode(F.sequence(F.lit(1).cast("long"), F.col("count"))).alias("copy"))
+            .select("row", "copy", F.xxhash64("place", "copy").alias("order")).repartition("order").sortWithinPartitions("order")
+            .select(*[F.col(f"row.`{c}`") for c in docs.columns], F.col("copy").alias(copy)))

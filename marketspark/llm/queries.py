@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketspark.llm import decontamination, language, lines, mixing, near_text, near_vectors, personal_data
+from marketspark.llm import (decontamination, divergence, fill_in_middle, language, lines, mixing, near_text, near_vectors,
+                             personal_data, toxicity)
 from marketspark.llm.tables import landed
 
 
@@ -50,3 +51,27 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings that point almost the same way, and which one of each group stays."""
     return near_vectors.near_duplicates(landed(spark, data_dir, "embeddings"))
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut and rearranged for fill-in-the-middle training, with digests of output and text."""
+    fim = F.col("fim")
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return fill_in_middle.fill_in_middle(landed(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", fim.units.alias("n"), fim.form.alias("form"), fim.prefix_chars.alias("prefix_chars"),
+        fim.middle_chars.alias("middle_chars"), digest(fim.output).alias("output_sha256"),
+        digest(fill_in_middle.restored(fim.output, fim.form)).alias("restored_sha256"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words set a source apart."""
+    return divergence.source_divergence(landed(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from four fifths of the labelled ones."""
+    docs = landed(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    machine = toxicity.train(docs, landed(spark, data_dir, "labels").where(~held_out))
+    return toxicity.with_toxicity(docs, machine, "score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -22,12 +22,12 @@ def target(url: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(plain, r"^([^/]*?)\.+(?=/|$)", "$1"), r"/+$", "")
 
 
-def targets(url: Column) -> Column:
-    """Everything that a list may name to cover a URL: each parent domain, and each prefix of its path."""
-    host, path = F.split(F.substring_index(target(url), "/", 1), r"\."), F.split(target(url), "/")
-    domains = F.transform(F.sequence(F.lit(1), F.size(host)), lambda k: F.array_join(F.slice(host, k, F.size(host)), "."))
-    prefixes = F.transform(F.sequence(F.lit(1), F.size(path)), lambda k: F.array_join(F.slice(path, F.lit(1), k), "/"))
-    return F.array_distinct(F.concat(domains, prefixes))
+def targets(place: Column, most: int) -> Column:
+    """What a list may name to cover a target: its parent domains and the prefixes of its path, of up to `most` parts."""
+    def parts(text: Column, mark: str, side: int) -> Column:
+        own = F.length(text) - F.length(F.replace(text, F.lit(mark), F.lit(""))) + 1
+        return F.transform(F.sequence(F.lit(1), F.least(F.lit(most), own)), lambda k: F.call_function("substring_index", text, F.lit(mark), k * side))
+    return F.array_distinct(F.concat(parts(F.substring_index(place, "/", 1), ".", -1), parts(place, "/", 1)))
 
 
 def validity(entries: DataFrame) -> DataFrame:
@@ -46,11 +46,16 @@ def validity(entries: DataFrame) -> DataFrame:
 def checked_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """(page_id, url, fetched_at, blocked, listed_as, listed_since) for every distinct capture.
 
-    listed_as is the longest target listed at the time. A capture without a URL or time is not blocked.
+    listed_as is the longest target listed at the time. A capture without a URL or time is not blocked, and an empty
+    list blocks nothing. No more parts of a URL are looked up than the longest list entry has, so a very long URL costs
+    no more than a short one. Repeated captures give one row.
     """
     captures = captures.select("page_id", "url", "fetched_at").distinct()
     listed = broadcast_if_small(materialize(validity(entries)), 200_000)
-    named = captures.withColumn("target", F.explode(F.coalesce(targets(F.col("url")), F.array(F.lit("")))))
+    parts = lambda mark: F.max(F.size(F.split("target", mark)))
+    most = max(x or 1 for x in listed.agg(parts(r"\."), parts("/")).first())
+    named = captures.withColumn("target", F.explode(F.array(target(F.coalesce("url", F.lit(""))))))
+    named = named.withColumn("target", F.explode(targets(F.col("target"), most)))
     hit = named.join(listed, "target").where(
         (F.col("fetched_at") >= F.col("since")) & (F.col("until").isNull() | (F.col("fetched_at") < F.col("until"))))
     best = hit.groupBy("page_id", "url", "fetched_at").agg(F.max(F.struct(F.length("target"), "target", "since")).alias("hit"))

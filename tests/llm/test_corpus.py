@@ -102,6 +102,16 @@ def test_url_lists_hold_only_while_listed(spark):
     assert {r.page_id: r.blocked for r in got.collect()} == {1: False, 2: True, 3: False, 4: True, 5: False, 6: False, 7: False, 8: False}
 
 
+def test_very_long_urls(spark):
+    day = datetime(2025, 1, 1)
+    entries = spark.createDataFrame([("bad.example/a/b", day, True)], "pattern string, listed_at timestamp, listed boolean")
+    urls = ["http://bad.example/a/b" + "/x" * 50_000, "http://bad.example/a/" + "b/" * 50_000, "a." * 50_000 + "bad.example/a/b", "http://bad.example/a"]
+    captures = spark.createDataFrame([(k, url, day) for k, url in enumerate(urls)], "page_id long, url string, fetched_at timestamp")
+    got = {r.page_id: r.blocked for r in url_lists.checked_captures(captures, entries).collect()}
+    assert got == {0: True, 1: True, 2: False, 3: False}
+    assert not any(r.blocked for r in url_lists.checked_captures(captures, entries.where("false")).collect())
+
+
 # Patterns written out plainly, with the check that a match must pass.
 PLAIN = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda d, m: True),
@@ -199,6 +209,14 @@ def test_boilerplate_lines(spark):
     assert got[50] == ("one site\n\nmore", 0) and got[90] == (None, 0) and got[91] == ("", 1)
 
 
+def test_boilerplate_goes_only_from_texts_that_hold_it(spark):
+    rows = [(k, f"shared\nown {k}", f"s{k}") for k in range(9)] + [(50, "shared\nfirst", "s1"), (50, "second\nshared\nlast", "s2"), (None, "shared", "s3")]
+    frame = docs(spark, rows).withColumnRenamed("base", "places")
+    got = sorted((str(r.doc_id), r.text) for r in lines.without_boilerplate(frame).collect())
+    assert got == sorted([("0", "shared\nown 0"), *[(str(k), f"own {k}") for k in range(1, 9)], ("50", "first"), ("50", "second\nlast"), ("None", "shared")])
+    assert lines.without_boilerplate(docs(spark, [])).count() == 0
+
+
 def test_a_line_on_nine_sources_is_boilerplate(spark):
     rows = [(k, "on nine\non eight" if k < 8 else "on nine", f"s{k}") for k in range(9)]
     got = {r.doc_id: r.text for r in lines.without_boilerplate(docs(spark, rows)).collect()}
@@ -217,6 +235,23 @@ def test_mixture_follows_weights(spark):
     assert abs(mass.sum() - 1) < 1e-9 and abs((mass * (low + np.arange(len(mass)))).sum() - 2000) < 1e-5
 
 
+def test_mixture_draws_rows_without_an_id_by_their_text(spark):
+    rows = [(None, f"text {k}", "s") for k in range(4000)]
+    frame = docs(spark, rows).withColumnRenamed("base", "rate")
+    assert abs(mixing.mixed(frame, size=1.0).count() / 4000 - 1) < 0.08
+    assert mixing.mixed(docs(spark, [])).count() == 0
+
+
+def test_short_benchmark_items_and_offsets(spark):
+    rng = random.Random(4)
+    item = " ".join(words(rng, 12))
+    benchmark = spark.createDataFrame([(1, "a"), (2, "to be"), (3, item)], "item_id long, text string")
+    rows = [(1, "a to be", "s"), (2, f"\u0130\u0130 \u0130 {item} end", "s")]
+    got = decontamination.leaks(docs(spark, rows), benchmark).collect()
+    assert [(r.doc_id, r.item_id, rows[1][1][r.start:r.end]) for r in got] == [(2, 3, item)]
+    assert decontamination.without_leaks(docs(spark, rows), benchmark.where("false")).count() == 2
+
+
 def test_benchmark_items_within_the_edit_budget(spark):
     rng = random.Random(8)
     items = [(k, " ".join(words(rng, 30))) for k in range(20)] + [(90, None), (91, " ."), (0, "again " * 9)]
