@@ -25,8 +25,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MIN_DOCUMENTS, TOP = 10, 10
 # Bytes of text sorted together; one longer text is sorted alone.
 SHARD = 12_000_000
-# Most shares (terms times sources) that one task compares at once.
-CELLS = 4_000_000
+# Shares (terms times sources) that are compared at once; with many sources, as many terms as sources.
+CELLS = 100_000
 # Share of a word in a source, in parts of SCALE, each word counted twice more than it occurs.
 SCALE, EXTRA = 1_000_000_000, 2
 
@@ -172,7 +172,7 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top:
     own = (rows.where("p > q").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), value.alias("value"))
            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top))
 
-    blocks = materialize(groups.groupBy("lang").agg((F.max("terms") * F.count("*") / CELLS + 1).cast("long").alias("blocks")))
+    blocks = materialize(groups.groupBy("lang").agg((F.max("terms") * F.count("*") / F.greatest(F.lit(CELLS), F.count("*") * F.count("*")) + 1).cast("long").alias("blocks")))
     blocks = broadcast_if_small(blocks)
     terms = rows.join(blocks, "lang").select("lang", F.pmod(F.xxhash64("term"), "blocks").alias("block"), "source", "term", "p")
     absent = groups.join(blocks, "lang").select("lang", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block"), "source",
