@@ -399,6 +399,34 @@ def book_quotes(updates: DataFrame, depth: int = 1, width: int | None = None) ->
                     "seq", "event_ts", "recv_ts", "best_bid", "best_ask", "mid_price", "spread_bps")
 
 
+def cross_venue_quotes(quotes: DataFrame, width: int | None = None) -> DataFrame:
+    """The best bid and ask over all venues after every quote of a symbol, and who quotes them.
+
+    A venue's quote holds until its next one. Quotes are worked off in blocks of `width` offsets: what each venue
+    quoted last before a block comes from a summary with one row for each symbol and block, so a symbol with very
+    many quotes is spread over many tasks. A price that is NULL or not above 0 does not count; equal prices go to the
+    alphabetically first venue.
+    """
+    venues = sorted(VENUES)
+    quotes = materialize(quotes.select("msg_offset", "symbol", "recv_ts", "exchange", "best_bid", "best_ask"))
+    width = width or offset_chunk_width(quotes)
+    q = quotes.withColumn("block", F.floor(F.col("msg_offset") / F.lit(width)))
+    own = lambda v: F.when(F.col("exchange") == v, F.struct("msg_offset", "best_bid", "best_ask"))
+    last = q.groupBy("symbol", "block").agg(*[F.max(own(v)).alias(v) for v in venues])
+    earlier = Window.partitionBy("symbol").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    opening = last.select("symbol", "block", *[F.last(v, ignorenulls=True).over(earlier).alias(f"opening_{v}") for v in venues])
+    so_far = Window.partitionBy("symbol", "block").orderBy("msg_offset").rowsBetween(Window.unboundedPreceding, 0)
+    held = q.join(opening, ["symbol", "block"]).select("msg_offset", "symbol", "recv_ts", F.filter(F.array(*[
+        F.struct(F.lit(v).alias("exchange"), F.coalesce(F.last(own(v), ignorenulls=True).over(so_far), f"opening_{v}").alias("quote"))
+        for v in venues]), lambda x: x["quote"].isNotNull()).alias("held"))
+    prices = lambda side: F.filter(F.transform("held", lambda x: x["quote"][side]), lambda p: p > 0)
+    best = held.withColumn("best_bid", F.array_max(prices("best_bid"))).withColumn("best_ask", F.array_min(prices("best_ask")))
+    first = lambda side: F.get(F.filter("held", lambda x: x["quote"][side] == F.col(side)), F.lit(0))["exchange"]
+    spread = (F.col("best_ask") - F.col("best_bid")) / ((F.col("best_ask") + F.col("best_bid")) / 2) * 10000
+    return best.select("msg_offset", "symbol", "recv_ts", F.size("held").alias("venues"), "best_bid", first("best_bid").alias("bid_exchange"),
+                       "best_ask", first("best_ask").alias("ask_exchange"), spread.alias("spread_bps"))
+
+
 def update_intervals(tops: DataFrame, exclude=("binance", "okx"), width: int | None = None) -> DataFrame:
     """Seconds since each book's previous row (0 at first), reported only for two-sided books."""
     t = tops.where(~F.col("exchange").isin(*exclude))

@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketspark.operators import events, funds as fund_ops, pairs, reports, risk
-from marketspark.sources.bars import canonical_bars, daily_series, with_bar_returns
+from marketspark.operators import events, funds as fund_ops, pairs, portfolio, reports, risk
+from marketspark.sources.bars import canonical_bars, daily_bars, daily_series, with_bar_returns
 from marketspark.session import materialize
 from marketspark.sources.tables import read_table
 
@@ -238,6 +238,11 @@ def analytics_summary(spark, data_dir, benchmark: str = "SPY"):
                        sig.cast("long").alias("signals"), ev.cast("long").alias("events"))
 
 
+def minimum_variance_portfolio(spark, data_dir, benchmark: str = "SPY", window: int = 252):
+    """The long-only mix of all current symbols with the least volatility over the last trading year."""
+    return portfolio.minimum_variance_portfolio(materialize(daily_bars(read_table(spark, data_dir, "bars"))), benchmark, window)
+
+
 # Table reports -----------------------------------------------------------------------
 
 def symbol_coverage(spark, data_dir):

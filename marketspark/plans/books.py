@@ -60,5 +60,10 @@ def book_quotes(spark, data_dir):
     return books.book_quotes(_updates(spark, data_dir))
 
 
+def cross_venue_quotes(spark, data_dir):
+    """Best bid and ask over all venues after every order-book update, to find price gaps between venues."""
+    return books.cross_venue_quotes(book_quotes(spark, data_dir))
+
+
 def spread_quantiles_approx(spark, data_dir):
     return books.spread_quantiles_approx(book_quotes(spark, data_dir))
