@@ -16,6 +16,8 @@ from marketspark.functions.columns import expected_age, nan_to_null, norm_symbol
 from marketspark.operators import quality, reports, universe as uni
 from marketspark.session import materialize, run_folder
 from marketspark.sources import payloads as pl, store
+from marketspark.sources.files import (combine_bars, conform_bars, file_name_parts, read_bars_csv, read_bars_parquet,
+                                       with_typical_price)
 from marketspark.sources.bars import canonical_bars, first_loaded, with_bar_returns
 from marketspark.sources.tables import read_table
 
@@ -25,21 +27,6 @@ AS_OF = "2026-12-31"
 
 # Canonical bars from landed bar files -------------------------------------------------
 
-def file_name_parts(source_file) -> tuple:
-    """(symbol, timeframe, stamp) encoded in an exported bar file name `SYMBOL_TF_START_END.ext`.
-
-    The base name without extension is split on '_': the last two tokens are the dates,
-    the one before is the timeframe, and the rest joined with '-' is the symbol.
-    """
-    base = F.regexp_replace(F.element_at(F.split(source_file, "/"), -1), r"\.[^.]*$", "")
-    tok = F.split(base, "_")
-    n = F.size(tok)
-    sym = F.array_join(F.slice(tok, 1, F.greatest(n - 3, F.lit(0))), "-")
-    tf = F.when(n >= 4, F.element_at(tok, -3))
-    stamp = F.element_at(tok, -1)
-    return F.when(n >= 4, sym), tf, stamp
-
-
 def canonical_from_files(raw: DataFrame) -> DataFrame:
     """Landed bar-file rows to the 16-column canonical table, one row per bar key."""
     name_sym, name_tf, _ = file_name_parts(F.col("source_file"))
@@ -51,15 +38,7 @@ def canonical_from_files(raw: DataFrame) -> DataFrame:
     df = df.where(F.col("symbol").isNotNull() & F.col("timeframe").isNotNull())
     values = ["open", "high", "low", "close", "adj_close", "volume", "asset_class", "index_membership", "data_source"]
     d = first_loaded(df, KEY, values)
-    ac = reports.normalize_asset_class()
-    d = d.select(
-        "symbol", ac.alias("asset_class"), F.coalesce("index_membership", F.lit("N/A")).alias("index_membership"),
-        "timestamp", "timeframe", "open", "high", "low", "close", F.coalesce("volume", F.lit(0)).alias("volume"),
-        "adj_close", ((F.col("high") + F.col("low") + F.col("close")) / 3).alias("vwap"),
-        F.coalesce("data_source", F.when(ac == "crypto", "Binance").otherwise("FMP")).alias("data_source"),
-        "inserted_at")
-    d = with_bar_returns(d)
-    return d.select(*schemas.CANONICAL_COLUMNS)
+    return conform_bars(with_bar_returns(with_typical_price(d)))
 
 
 def new_bar_table(spark: SparkSession, job: str) -> str:
@@ -77,20 +56,30 @@ def load_bar_files(spark: SparkSession, raw: DataFrame, name: str) -> DataFrame:
     return store.append_unseen(spark, name, canon, KEY)
 
 
-def bar_file_load(spark, data_dir):
-    """Load landed bar files into a new canonical bar table, then verify its counts.
+def bar_file_load(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Load a folder of exported bar files, CSV and Parquet with any column layouts, and verify the counts.
 
-    Returns the stored table. Loading the same files a second time adds no rows.
+    Bars go into `table`, or a new one. Stored bars win, so loading the same files a second time adds nothing. The
+    counts of stored rows in total, by asset class, by timeframe and by symbol and timeframe must be those from before
+    plus what was added; they are written to the run folder. Returns the table.
     """
-    raw = read_table(spark, data_dir, "bars")
-    name = new_bar_table(spark, "bar_file_load")
-    load_bar_files(spark, raw, name)
-    return spark.table(name).drop("period").select(*schemas.CANONICAL_COLUMNS)
-
-
-def bar_file_load_counts(spark, data_dir):
-    """The load's verification counts: total, by asset class, by timeframe, by symbol and timeframe."""
-    return reports.record_counts(bar_file_load(spark, data_dir))
+    name = table or new_bar_table(spark, "bar_file_load")
+    raw = combine_bars(*[read(spark, folder) for read in (read_bars_csv, read_bars_parquet)])
+    before = materialize(reports.record_counts(spark.table(name)))
+    added = reports.record_counts(load_bar_files(spark, materialize(raw), name))
+    counts = materialize(load_counts(before, added, reports.record_counts(spark.table(name))))
+    wrong = counts.where("records != stored_before + added").limit(5).collect()
+    if wrong:
+        raise RuntimeError(f"stored counts differ from what was loaded: {wrong}")
+    counts.write.parquet(f"{run_folder(spark, 'bar_file_load')}/counts")
+    return spark.table(name).select(*schemas.CANONICAL_COLUMNS)
+
+
+def load_counts(before: DataFrame, added: DataFrame, after: DataFrame) -> DataFrame:
+    """Records of each group of record_counts after a load, next to those before it and those it added."""
+    group = ["level", "asset_class", "timeframe", "symbol"]
+    parts = combine_bars(after, before.withColumnRenamed("records", "stored_before"), added.withColumnRenamed("records", "added"))
+    return parts.groupBy(*group).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("records", "stored_before", "added")])
 
 
 # Canonical bars from vendor payloads -------------------------------------------------

@@ -3,33 +3,53 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
+import pytest
 
-from marketspark import schemas
 from marketspark.plans import ingest
 from marketspark.sources import files
 from marketspark.sources.tables import read_table
 from tests.helpers import assert_same_rows
 
 
-def test_read_exported_files(spark, odd_dir):
-    canon = ingest.canonical_from_files(read_table(spark, odd_dir, "bars")).where("timeframe = '1day'")
-    out = tempfile.mkdtemp(prefix="files-")
-    os.makedirs(os.path.join(out, "csv"))
-    os.makedirs(os.path.join(out, "pq"))
-    # One small file per series, named the way exports are named (written with pandas for exact names).
-    pdf = canon.toPandas()
-    for i, ((sym, tf), part) in enumerate(pdf.groupby(["symbol", "timeframe"])):
-        name = f"{sym.replace('-', '_').replace('=', '')}_{tf}_20250101_2026123{i % 10}"
-        part.drop(columns=["symbol"]).to_csv(os.path.join(out, "csv", name + ".csv"), index=False)
-        part.to_parquet(os.path.join(out, "pq", name + ".parquet"), index=False, coerce_timestamps="us",
-                        allow_truncated_timestamps=True)
-    pq = files.conform_bars(files.read_bars_parquet(spark, os.path.join(out, "pq")))
-    assert_same_rows(pq.collect(), canon.select(*schemas.CANONICAL_COLUMNS).collect())
-    csv = files.read_bars_csv(spark, os.path.join(out, "csv"))
-    assert csv.count() == canon.count()
-    assert csv.where("symbol IS NULL OR timeframe IS NULL").count() == 0
+def write_files(raw, folder):
+    """Landed rows as one file for each source file, in four column layouts, some with bad values added."""
+    for k, (name, part) in enumerate(sorted(raw.toPandas().groupby("source_file"))):
+        path = os.path.join(folder, os.path.splitext(name)[0])
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        part = part.drop(columns="source_file").rename(columns={"timestamp": "date", "adj_close": "adjClose"} if k % 4 > 1 else {})
+        part = part[part.columns[::-1]] if k % 2 else part
+        part = part.dropna(axis=1, how="all")
+        if k % 5 == 0 and "symbol" in part and "=" not in part["symbol"].iloc[0]:
+            part = part.drop(columns="symbol")
+        if name.endswith(".csv"):
+            part.to_csv(f"{path}.csv", index=False)
+        else:
+            part.to_parquet(f"{path}.parquet", index=False, coerce_timestamps="us", allow_truncated_timestamps=True)
+
+
+def test_files_of_different_layouts_load_once(spark, mid_dir, tmp_path):
+    raw = read_table(spark, mid_dir, "bars")
+    write_files(raw, str(tmp_path))
+    want = ingest.canonical_from_files(raw).collect()
+    table = ingest.new_bar_table(spark, "test_files")
+    for _ in range(2):
+        assert_same_rows(ingest.bar_file_load(spark, str(tmp_path), table).collect(), want)
+
+
+def test_labels_from_names_and_bad_values(spark, tmp_path):
+    (tmp_path / "stock").mkdir()
+    (tmp_path / "stock" / "BRK_B_1day_20250101_20250103.csv").write_text(
+        'datetime,close,open,volume,extra\r\n2025-01-01,1.5,x,3.9,"a, b"\r\nnever,2,,,\r\n')
+    first, second = files.read_bars_csv(spark, str(tmp_path)).orderBy("close").collect()
+    assert (first.source_file, first.symbol, first.timeframe) == ("stock/BRK_B_1day_20250101_20250103.csv", "BRK-B", "1day")
+    assert (first.open, first.volume, str(first.timestamp)) == (None, 3, "2025-01-01 00:00:00") and second.timestamp is None
+    row = spark.createDataFrame([("1", None)], "close string, symbol string")
+    filled = row.select(*files.coerce_and_fill(row.columns, lambda k: row[k], fill=True)).first()
+    assert (filled.close, filled.open, filled.volume, filled.symbol) == (1.0, 0.0, 0, "")
+    (tmp_path / "stock" / "X_1day_20250101_20250103.csv").write_text("2025-01-01,1.5\n")
+    with pytest.raises(Exception, match="no header"):
+        files.read_bars_csv(spark, str(tmp_path)).collect()
 
 
 def test_combine_and_typical_price(spark):

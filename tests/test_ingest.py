@@ -26,7 +26,7 @@ def test_bar_file_load_is_idempotent(spark, odd_dir):
 
 def test_append_new_bars_keeps_stored_rows(spark, odd_dir):
     out = ingest.append_new_bars(spark, odd_dir)
-    stored = ingest.bar_file_load(spark, odd_dir).select("symbol", "timeframe", "timestamp", "close")
+    stored = ingest.canonical_from_files(read_table(spark, odd_dir, "bars")).select("symbol", "timeframe", "timestamp", "close")
     kept = out.where("origin = 'stored'").select("symbol", "timeframe", "timestamp", "close")
     assert_same_rows(kept.collect(), stored.collect())
     assert out.groupBy("symbol", "timeframe", "timestamp").count().where("count > 1").count() == 0
