@@ -85,3 +85,22 @@ def test_book_stream_keeps_late_updates(spark, odd_dir):
                      books.update_intervals(books.replay_books(updates)).collect())
     bars = book_stream.publish_minute_bars(spark, out).agg(F.sum("updates")).first()[0]
     assert bars == books.book_quotes(updates).count()
+
+
+def test_one_late_update_replays_only_what_follows(spark, odd_dir):
+    msgs, smap = read_table(spark, odd_dir, "messages"), read_table(spark, odd_dir, "symbol_map")
+    updates = books.decode_book_updates(msgs, smap)
+    busy = updates.where("exchange = 'binance' and not is_snapshot").groupBy("symbol").count().orderBy(F.desc("count")).first().symbol
+    of_book = sorted(r.msg_offset for r in updates.where((F.col("symbol") == busy) & (F.col("exchange") == "binance")).collect())
+    held_back = of_book[len(of_book) * 7 // 10]
+    # One update from the later half of the feed arrives after all others.
+    work = tempfile.mkdtemp(prefix="one-late-")
+    split_into_files(msgs, os.path.join(work, "messages"), 4, F.when(F.col("msg_offset") == held_back, 10**12).otherwise(F.col("msg_offset")))
+    out = os.path.join(work, "out")
+    book_stream.start_book_stream(spark, os.path.join(work, "messages"), smap, out, max_files_per_trigger=1).awaitTermination()
+    late = book_stream.late_books(spark, out)
+    again = book_stream.updates_to_replay(spark, out, late).where("not is_snapshot").collect()
+    assert {(r.exchange, r.symbol) for r in again} == {("binance", busy)}
+    assert held_back in {r.msg_offset for r in again} and len(again) < len(of_book) * 0.6
+    assert_same_rows(book_stream.read_quotes(spark, out).collect(), books.book_quotes(updates).collect())
+    assert_same_rows(book_stream.read_intervals(spark, out).collect(), books.update_intervals(books.replay_books(updates)).collect())
