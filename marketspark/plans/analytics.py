@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketspark.operators import events, funds as fund_ops, pairs, portfolio, reports, risk
+from marketspark.operators import events, funds as fund_ops, pairs as pair_ops, portfolio, reports, risk
 from marketspark.sources.bars import canonical_bars, daily_bars, daily_series, with_bar_returns
 from marketspark.session import materialize
 from marketspark.sources.tables import read_table
@@ -125,37 +125,37 @@ def volume_spikes(spark, data_dir, factor: float = 2.0, k: int = 20):
 # Pairs -------------------------------------------------------------------------------
 
 def correlation_pairs(spark, data_dir, min_obs: int = 10):
-    return pairs.correlation_pairs(_daily(spark, data_dir), min_obs)
+    return pair_ops.correlation_pairs(_daily(spark, data_dir), min_obs)
 
 
 def high_correlation_pairs(spark, data_dir, threshold: float = 0.8):
-    return pairs.high_correlation_pairs(_daily(spark, data_dir), threshold)
+    return pair_ops.high_correlation_pairs(_daily(spark, data_dir), threshold)
 
 
 def correlation_matrix(spark, data_dir, symbols=None, value: str = "returns"):
-    return pairs.correlation_matrix(_daily(spark, data_dir), symbols, value)
+    return pair_ops.correlation_matrix(_daily(spark, data_dir), symbols, value)
 
 
 def pair_spread(spark, data_dir, min_obs: int = 30):
-    return pairs.pair_spread(_daily(spark, data_dir), min_obs)
+    return pair_ops.pair_spread(_daily(spark, data_dir), min_obs)
 
 
 def pair_half_life(spark, data_dir, min_obs: int = 30):
-    return pairs.pair_half_life(_daily(spark, data_dir), min_obs)
+    return pair_ops.pair_half_life(_daily(spark, data_dir), min_obs)
 
 
 def pair_signals(spark, data_dir, min_corr=0.7, min_z=1.5, max_half_life=30, min_obs=30):
-    return pairs.pair_signals(_daily_reused(spark, data_dir), min_corr, min_z, max_half_life, min_obs)
+    return pair_ops.pair_signals(_daily_reused(spark, data_dir), min_corr, min_z, max_half_life, min_obs)
 
 
-def rolling_correlation(spark, data_dir, windows=(30, 90, 252), wanted: list[tuple[str, str]] | None = None):
-    """Rolling correlations of all pairs, or only of the `wanted` symbol pairs, in either order."""
-    chosen = wanted and spark.createDataFrame([sorted(p) for p in wanted], "symbol1 string, symbol2 string")
-    return pairs.rolling_correlation(_daily(spark, data_dir), windows, chosen)
+def rolling_correlation(spark, data_dir, windows=(30, 90, 252), pairs: list[tuple[str, str]] | None = None):
+    """Rolling correlations of all pairs, or only of the given symbol `pairs`, in either order."""
+    chosen = pairs and spark.createDataFrame([sorted(p) for p in pairs], "symbol1 string, symbol2 string")
+    return pair_ops.rolling_correlation(_daily(spark, data_dir), windows, chosen)
 
 
 def correlated_pair_prices(spark, data_dir, min_corr: float = 0.9):
-    return pairs.correlated_pair_prices(_daily(spark, data_dir), min_corr)
+    return pair_ops.correlated_pair_prices(_daily(spark, data_dir), min_corr)
 
 
 # Joined views ------------------------------------------------------------------------
@@ -176,7 +176,7 @@ def master_view(spark, data_dir, since="2026-12-01 00:00:00", limit: int = 100,
     daily = _daily_reused(spark, data_dir)
     b = risk.beta(daily, benchmark).select("symbol", "beta", "r_squared")
     v = risk.volatility_metrics(daily).select("symbol", "annual_volatility_pct", "sharpe_ratio")
-    c = pairs.correlation_with(daily, benchmark).withColumnRenamed("correlation", "corr_with_spy")
+    c = pair_ops.correlation_with(daily, benchmark).withColumnRenamed("correlation", "corr_with_spy")
     recent = daily.where(F.col("timestamp") >= F.lit(since).cast("timestamp")).select("symbol", "timestamp", "close",
                                                                                        "volume")
     j = recent.join(b, "symbol", "left").join(v, "symbol", "left").join(c, "symbol", "left")
@@ -229,8 +229,8 @@ def analytics_summary(spark, data_dir, benchmark: str = "SPY"):
     has_bench = daily.where(F.col("symbol") == benchmark).select(F.lit(1.0).alias("beta")).limit(1)
     avg_beta = b.unionByName(has_bench).agg(F.avg("beta")).scalar()
     alphas = risk.capm(daily, benchmark).agg(F.count_if(F.col("alpha") > 0)).scalar()
-    high = pairs.high_correlation_pairs(daily).agg(F.count(F.lit(1))).scalar()
-    sig = pairs.pair_signals(daily).agg(F.count(F.lit(1))).scalar()
+    high = pair_ops.high_correlation_pairs(daily).agg(F.count(F.lit(1))).scalar()
+    sig = pair_ops.pair_signals(daily).agg(F.count(F.lit(1))).scalar()
     ev = events.significant_events(daily).agg(F.count(F.lit(1))).scalar()
     # Each count is a one-row scalar subquery attached to the one-row base aggregate.
     return base.select(F.col("symbols").cast("long"), "first_date", "last_date", avg_beta.alias("avg_beta"),
