@@ -145,7 +145,11 @@ def pair_half_life(spark, data_dir, min_obs: int = 30):
 
 
 def pair_signals(spark, data_dir, min_corr=0.7, min_z=1.5, max_half_life=30, min_obs=30):
-    return pair_ops.pair_signals(_daily_reused(spark, data_dir), min_corr, min_z, max_half_life, min_obs)
+    return pair_ops.pair_signals(_daily(spark, data_dir), min_corr, min_z, max_half_life, min_obs)
+
+
+def pair_backtest(spark, data_dir, window: int = 30, min_corr: float = 0.7, min_z: float = 1.5):
+    return pair_ops.pair_backtest(_daily(spark, data_dir), window, min_corr, min_z)
 
 
 def rolling_correlation(spark, data_dir, windows=(30, 90, 252), pairs: list[tuple[str, str]] | None = None):
