@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketspark.operators import events, funds as fund_ops, pairs as pair_ops, portfolio, reports, risk
+from marketspark.operators import events, features, funds as fund_ops, pairs as pair_ops, portfolio, reports, risk
 from marketspark.sources.bars import canonical_bars, daily_bars, daily_series, with_bar_returns
-from marketspark.session import materialize
+from marketspark.session import materialize, run_folder
 from marketspark.sources.tables import read_table
 
 
@@ -303,3 +303,20 @@ def rank_funds(spark, data_dir):
 def rank_by_type(spark, data_dir, top_stocks: int = 5):
     m = risk.symbol_metrics(_daily(spark, data_dir))
     return fund_ops.rank_by_type(m, read_table(spark, data_dir, "funds"), top_stocks)
+
+
+# Predictive models -------------------------------------------------------------------
+
+def model_features(spark, data_dir, horizon: int = 5, test_share: float = 0.2):
+    """The training table of daily features, labels and splits, written with one folder per split."""
+    path = f"{run_folder(spark, 'model_features')}/training"
+    rows = features.model_features(_daily(spark, data_dir), horizon, test_share)
+    rows.write.partitionBy("split").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def volatility_forecast(spark, data_dir):
+    """Forecasts for the held-out dates; their error and that of the last volatility go to the run folder's `errors`."""
+    found = materialize(features.volatility_forecast(_daily(spark, data_dir)))
+    features.forecast_errors(found).write.json(f"{run_folder(spark, 'volatility_forecast')}/errors")
+    return found

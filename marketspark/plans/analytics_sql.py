@@ -464,3 +464,25 @@ SELECT symbol, count(*) AS days, count(*) FILTER (held) AS days_held, count(*) F
        min(equity / peak - 1) AS max_drawdown
 FROM m GROUP BY symbol
 """
+
+MODEL_FEATURES_SQL = DAILY_BARS_CTE + """, f AS (
+  SELECT symbol, ts, pos, r AS return_1, close / lag(close, 5) OVER s - 1 AS return_5,
+         close / lag(close, 20) OVER s - 1 AS return_20,
+         stddev_samp(r) OVER (s ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS volatility_20,
+         avg(close) OVER (s ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+           / avg(close) OVER (s ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS trend,
+         avg(volume) OVER (s ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS usual, volume,
+         lead(close, 5) OVER s / close - 1 AS label, lead(ts, 5) OVER s AS known
+  FROM daily WINDOW s AS (PARTITION BY symbol ORDER BY ts)
+), kept AS (
+  SELECT *, dense_rank() OVER (ORDER BY ts DESC) AS age FROM f WHERE pos >= 51
+), cut AS (
+  SELECT min(ts) AS first FROM kept WHERE age <= (SELECT count(DISTINCT ts) // 5 FROM kept)
+)
+SELECT symbol, ts AS "timestamp", return_1, return_5, return_20, volatility_20, trend,
+       CASE WHEN usual > 0 THEN volume / usual END AS volume_ratio,
+       return_20 - avg(return_20) OVER (PARTITION BY ts) AS relative_20, label,
+       CASE WHEN label IS NULL THEN 'predict' WHEN ts >= first THEN 'test'
+            WHEN first IS NULL OR known < first THEN 'train' ELSE 'gap' END AS split
+FROM kept, cut
+"""

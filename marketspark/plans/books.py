@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from marketspark.operators import books
+from marketspark.operators import books, feed
 from marketspark.session import materialize
 from marketspark.sources.tables import read_table
 
 REPLAY_COLUMNS = ["msg_offset", "exchange", "symbol", "seq", "event_ts", "recv_ts", "bids", "asks"]
+WHOLE_BOOK = 2**31 - 1
 
 
 def _updates(spark, data_dir):
@@ -67,3 +68,15 @@ def cross_venue_quotes(spark, data_dir):
 
 def spread_quantiles_approx(spark, data_dir):
     return books.spread_quantiles_approx(book_quotes(spark, data_dir))
+
+
+def feed_health(spark, data_dir):
+    """Frames of every venue and hour by kind, with repeats, the longest silence and the worst delay."""
+    return feed.feed_health(read_table(spark, data_dir, "messages"), read_table(spark, data_dir, "symbol_map"))
+
+
+def execution_costs(spark, data_dir):
+    """What a market order would have cost on every order book, by side and hour."""
+    updates = _updates(spark, data_dir)
+    priced = updates.where(F.substring_index("symbol", "-", -1).isin(*feed.ORDER_AMOUNTS))
+    return feed.execution_costs(books.replay_books(priced, depth=WHOLE_BOOK))

@@ -7,7 +7,7 @@ checkpoint directory, and returns a DataFrame describing the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
@@ -27,12 +27,17 @@ AS_OF = "2026-12-31"
 
 # Canonical bars from landed bar files -------------------------------------------------
 
+def file_bar_keys() -> list[Column]:
+    """Symbol and timeframe of a landed bar-file row; the file's name fills in for missing ones."""
+    name_sym, name_tf, _ = file_name_parts(F.col("source_file"))
+    return [F.coalesce(norm_symbol("symbol"), name_sym).alias("symbol"),
+            F.coalesce(norm_timeframe("timeframe"), name_tf).alias("timeframe")]
+
+
 def canonical_from_files(raw: DataFrame) -> DataFrame:
     """Landed bar-file rows to the 16-column canonical table, one row per bar key."""
-    name_sym, name_tf, _ = file_name_parts(F.col("source_file"))
     df = raw.select(
-        F.coalesce(norm_symbol("symbol"), name_sym).alias("symbol"),
-        F.coalesce(norm_timeframe("timeframe"), name_tf).alias("timeframe"), "timestamp",
+        *file_bar_keys(), "timestamp",
         *[nan_to_null(c).alias(c) for c in ("open", "high", "low", "close", "adj_close")], "volume",
         "asset_class", "index_membership", "data_source", "inserted_at", "source_file")
     df = df.where(F.col("symbol").isNotNull() & F.col("timeframe").isNotNull())
@@ -451,3 +456,9 @@ def demo_validation_run(spark, data_dir, as_of=AS_OF):
 def fetch_alerts(spark, data_dir):
     """Wanted bar series whose latest vendor response failed or that were never fetched."""
     return quality.fetch_alerts(read_table(spark, data_dir, "universe"), read_table(spark, data_dir, "payloads"))
+
+
+def backfill_plan(spark, data_dir, as_of=AS_OF):
+    """Date ranges that the symbol list asks for and the bar files lack, as fetch requests."""
+    stored = read_table(spark, data_dir, "bars").select(*file_bar_keys(), "timestamp").distinct()
+    return uni.backfill_plan(expand_universe(spark, data_dir, as_of), materialize(stored))

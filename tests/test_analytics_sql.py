@@ -49,6 +49,7 @@ CASES = [
     ("event_context", "EVENT_CONTEXT_SQL"),
     ("integrity_report", "INTEGRITY_REPORT_SQL"),
     ("fund_scorecard", "FUND_SCORECARD_SQL"),
+    ("model_features", "MODEL_FEATURES_SQL"),
 ]
 
 
