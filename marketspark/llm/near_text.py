@@ -40,8 +40,9 @@ BASE_DEPTH = 3
 DEEP_DEPTH = 8
 SMALL_REGION = 8
 NEIGHBOURS = 2
-# Shingles (8 bytes each) in a block of sets that one task compares, and columns of its dense matrices.
+# Shingles (8 bytes each) and sets in a block that one task compares, and columns of its dense matrices.
 BLOCK_SHINGLES = 400_000
+BLOCK_SETS = 2048
 VOCABULARY = 4096
 
 _rng = np.random.default_rng(20240229)
@@ -188,10 +189,21 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         common * (100 + SIMILARITY_PERCENT) >= (F.size("sa") + F.size("sb")) * SIMILARITY_PERCENT).select("a", "b"))
 
 
-def shared_counts(one: list[np.ndarray], two: list[np.ndarray]) -> np.ndarray:
-    """Sizes of the intersections of every set of one with every set of two."""
+def shingles_of_two_documents(one: pd.DataFrame, two: pd.DataFrame) -> np.ndarray:
+    """Sorted shingles that a document of one shares with another document of two."""
+    found = []
+    for rows in (one, two):
+        values, first, count = np.unique(np.concatenate(list(rows.shingles)), return_index=True, return_counts=True)
+        owner = np.repeat(rows.doc_id.to_numpy(), rows.shingles.map(len))[first]
+        found.append((values, owner, count))
+    both, i, j = np.intersect1d(found[0][0], found[1][0], assume_unique=True, return_indices=True)
+    alone = (found[0][2][i] == 1) & (found[1][2][j] == 1) & (found[0][1][i] == found[1][1][j])
+    return both[~alone]
+
+
+def shared_counts(one: list[np.ndarray], two: list[np.ndarray], both: np.ndarray) -> np.ndarray:
+    """How many of the shingles `both` every set of one has in common with every set of two."""
     flat = [np.concatenate(x) for x in (one, two)]
-    both = np.intersect1d(*flat)
     cells = []
     for sets, values in zip((one, two), flat):
         place = np.minimum(np.searchsorted(both, values), max(0, len(both) - 1))
@@ -215,7 +227,7 @@ def linked_components(frame: pd.DataFrame) -> pd.DataFrame:
     out = [np.zeros((0, 2), np.int64)]
     if len(one) and len(two):
         sizes = [x.shingles.map(len).to_numpy() for x in (one, two)]
-        common = shared_counts(list(one.shingles), list(two.shingles))
+        common = shared_counts(list(one.shingles), list(two.shingles), shingles_of_two_documents(one, two))
         near = common * (100 + SIMILARITY_PERCENT) >= (sizes[0][:, None] + sizes[1][None, :]) * SIMILARITY_PERCENT
         components = two.component.to_numpy()
         for row, component in zip(near, one.component):
@@ -229,7 +241,7 @@ def left_over(orders: DataFrame, members: DataFrame, texts: DataFrame) -> DataFr
 
     Large regions that share classes form a cluster. The classes outside a cluster's leading component are
     its outside rows; they are compared with all its classes, block by block, by matrix products over the
-    full shingle sets. No pairs are written out, and a block has a bounded number of shingles.
+    full shingle sets. No pairs are written out, and a block has a bounded number of shingles and of sets.
     """
     regions = orders.groupBy("base").agg(F.count("*").alias("rows"), F.min("node").alias("b")).where(F.col("rows") > SMALL_REGION)
     meets = materialize(orders.join(broadcast_if_small(materialize(regions.select("base", "b"))), "base")
@@ -243,16 +255,15 @@ def left_over(orders: DataFrame, members: DataFrame, texts: DataFrame) -> DataFr
     rows = clusters.join(leading, "cluster").withColumn("outside", F.col("component") != F.col("leading"))
     rows = materialize(rows.select(F.col("node").alias("doc_id"), "cluster", "component", "outside"))
     sets = materialize(shingle_sets(texts, rows.select("doc_id")).join(rows, "doc_id"))
-    weight = F.sum(F.size("shingles"))
-    blocks = lambda total: F.ceil(total / BLOCK_SHINGLES).cast("int")
-    sizes = sets.groupBy("cluster").agg(blocks(F.sum(F.when(F.col("outside"), F.size("shingles")))).alias("ones"),
-                                        blocks(weight).alias("twos"))
+    share = F.size("shingles") / BLOCK_SHINGLES + F.lit(1 / BLOCK_SETS)
+    sizes = sets.groupBy("cluster").agg(F.ceil(F.sum(F.when(F.col("outside"), share))).cast("int").alias("ones"),
+                                        F.ceil(F.sum(share)).cast("int").alias("twos"))
     sets = sets.join(broadcast_if_small(materialize(sizes)), "cluster")
     spot = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     one = sets.where("outside").withColumn("i", spot("ones")).withColumn("j", every("twos"))
     two = sets.withColumn("outside", F.lit(False)).withColumn("j", spot("twos")).withColumn("i", every("ones"))
-    columns = ["cluster", "i", "j", "outside", "component", "shingles"]
+    columns = ["cluster", "i", "j", "outside", "component", "doc_id", "shingles"]
     # Dealt by block: rows that lie together by cluster would otherwise stay so, a large cluster in one task.
     return (one.select(columns).unionByName(two.select(columns)).repartition("cluster", "i", "j").groupBy("cluster", "i", "j")
             .applyInPandas(linked_components, "a long, b long").distinct())

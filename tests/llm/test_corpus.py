@@ -45,6 +45,29 @@ def test_connected_components_of_a_long_chain(spark):
     assert got == components([*range(61), 100, 101, 103], edges)
 
 
+def near_groups(rows):
+    """Shingle set and component of every doc_id, from all pairs of texts."""
+    def shingles(text):
+        w = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
+        return {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
+
+    sets = {i: shingles(t) for i, t, _ in rows if i is not None}
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a]
+             and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    return sets, components(sets, links)
+
+
+@pytest.mark.parametrize("block", [near_text.BLOCK_SETS, 23])
+def test_many_short_texts_with_the_same_opening(spark, monkeypatch, block):
+    monkeypatch.setattr(near_text, "BLOCK_SETS", block)
+    rng, opening = random.Random(8), "a b c d e f g h i j k l m n"
+    rows = [(k, f"{opening} x{rng.randrange(60)} y{k}", "s") for k in range(250)]
+    rows += [(300 + k, f"a b c d e f g h z{k}", "s") for k in range(100)]
+    _, want = near_groups(rows)
+    assert 150 < len(set(want.values())) < 170
+    assert {r.doc_id: r.component_id for r in near_text.near_duplicates(docs(spark, rows)).collect()} == want
+
+
 def test_near_duplicate_texts(spark):
     rng, rows = random.Random(3), []
     for group in range(12):
@@ -55,14 +78,7 @@ def test_near_duplicate_texts(spark):
     rows += [(900, None, None), (901, "", "s"), (902, " \n", "s"), (903, "one", "s"), (904, "ONE", "s"), (rows[0][0], *rows[0][1:]),
              (905, "long " * 40_000 + "end", "s"), (None, "one", "s")]
 
-    def shingles(text):
-        w = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
-        return {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
-
-    sets = {i: shingles(t) for i, t, _ in rows if i is not None}
-    links = [(a, b) for a in sets for b in sets if a < b and sets[a]
-             and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
-    want = components(sets, links)
+    sets, want = near_groups(rows)
     got = near_text.near_duplicates(docs(spark, rows)).collect()
     assert len(got) == len(rows)
     for r in got:
