@@ -112,5 +112,5 @@ def test_backtest_is_the_same_for_every_block_size(spark, small_dir):
 def test_rolling_correlation_of_chosen_pairs(spark, small_dir):
     every = analytics.rolling_correlation(spark, small_dir).collect()
     a, b = every[0].symbol1, every[0].symbol2
-    got = analytics.rolling_correlation(spark, small_dir, wanted=[(b, a)]).collect()
+    got = analytics.rolling_correlation(spark, small_dir, pairs=[(b, a)]).collect()
     assert_same_rows(got, [r for r in every if (r.symbol1, r.symbol2) == (a, b)])
