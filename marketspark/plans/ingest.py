@@ -194,23 +194,45 @@ def fetched_daily(payloads: DataFrame) -> DataFrame:
                         order=("fetched_at", "payload_id"))
 
 
-def replace_symbol_history(spark, data_dir):
-    """Swap each re-fetched symbol's daily history for its newly fetched bars; others are untouched."""
-    folder = run_folder(spark, "replace_symbol_history")
-    stored = stored_daily(read_table(spark, data_dir, "bars")).withColumn("origin", F.lit("stored"))
-    stored = stored.withColumn("period", F.date_format("timestamp", "yyyy"))
-    name = store.table_name("daily_history")
-    store.publish(spark, name, f"{folder}/v1", stored.select("symbol", "timestamp", "open", "high", "low", "close",
-                                                             "volume", "origin", "period"),
-                  partition_cols=["period"])
-    incoming = fetched_daily(read_table(spark, data_dir, "payloads")).select(
-        "symbol", "timestamp", "open", "high", "low", "close", "volume").withColumn(
-        "period", F.date_format("timestamp", "yyyy"))
-    table = spark.table(name)
-    keep = table.join(incoming.select("symbol").distinct(), "symbol", "left_anti")
-    staged = keep.unionByName(incoming.withColumn("origin", F.lit("incoming")).select(*table.columns))
-    store.publish(spark, name, f"{folder}/v2", staged, partition_cols=["period"])
-    return spark.table(name).select("symbol", "timestamp", "open", "high", "low", "close", "volume", "origin")
+HISTORY = ["symbol", "timestamp", "open", "high", "low", "close", "volume", "origin"]
+HISTORY_BUCKETS = 64
+
+
+def with_history_bucket(bars: DataFrame, origin: str) -> DataFrame:
+    """Daily bars as rows of a history table, which is partitioned by a hash of the symbol."""
+    return bars.withColumn("origin", F.lit(origin)).select(
+        *HISTORY, F.pmod(F.xxhash64("symbol"), F.lit(HISTORY_BUCKETS)).cast("int").alias("bucket"))
+
+
+def new_history_table(spark: SparkSession, data_dir: str) -> str:
+    """Publish the landed daily bars as a view for `replace_histories` to keep up to date; returns its name."""
+    stored = with_history_bucket(stored_daily(read_table(spark, data_dir, "bars")), "stored")
+    return store.publish(spark, store.table_name("daily_history"), run_folder(spark, "daily_history"), stored, ["bucket"])
+
+
+def replace_histories(spark: SparkSession, view: str, fetched: DataFrame) -> None:
+    """Swap the whole stored history of every fetched symbol for its fetched bars; others are untouched.
+
+    Only the hash buckets of the fetched symbols are written again. The view changes over once all is stored,
+    so a failed run leaves it as it was.
+    """
+    incoming = materialize(with_history_bucket(fetched, "incoming"))
+    parts = store.touched_partitions(incoming, ["bucket"])
+    if not parts:
+        return
+    stored = spark.table(view).where(store.partition_filter(parts, ["bucket"]))
+    keep = stored.join(incoming.select("symbol").distinct(), "symbol", "left_anti")
+    store.publish_partitions(spark, view, run_folder(spark, "daily_history"), keep.unionByName(incoming), parts, ["bucket"])
+
+
+def replace_symbol_history(spark, data_dir, table: str | None = None):
+    """Swap each re-fetched symbol's daily history for its newly fetched bars; others are untouched.
+
+    `table` names the published histories to update; without it, they are made from the landed bars.
+    """
+    name = table or new_history_table(spark, data_dir)
+    replace_histories(spark, name, fetched_daily(read_table(spark, data_dir, "payloads")))
+    return spark.table(name).select(*HISTORY)
 
 
 def apply_retention(spark, data_dir, as_of=AS_OF, days: int = 30, symbol: str | None = None):
@@ -266,6 +288,7 @@ def export_bars_to(bars: DataFrame, path: str) -> None:
 
     Dynamic partition overwrite replaces only the partitions being written.
     """
+    bars = store.by_partition(bars, EXPORT_PARTITIONS)
     (bars.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", True)
      .option("timestampFormat", CSV_TS).partitionBy(*EXPORT_PARTITIONS).csv(f"{path}/csv"))
     (bars.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "snappy")

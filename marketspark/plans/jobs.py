@@ -17,10 +17,12 @@ from marketspark.plans import analytics, ingest
 from marketspark.session import materialize, run_folder
 from marketspark.sources import payloads as pl, store
 from marketspark.sources.bars import daily_bars, daily_series, first_loaded
+from marketspark.sources.results import append_run, read_results
 from marketspark.sources.tables import read_table
 
 AS_OF = ingest.AS_OF
 ANNUAL_PCT = SQRT_252 * 100
+MINUTES_FROM = "minute_bars_from"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -139,15 +141,19 @@ def month_metrics(bars: DataFrame, min_bars: int = 20) -> DataFrame:
                     F.round("price_change_1m_pct", 2).alias("price_change_1m"))
 
 
-def minute_bar_update(spark, data_dir, as_of=AS_OF, keep_days: int = 30):
-    """Store new daily fund bars and minute bars, trim old minute bars, rank funds by 1-month volatility."""
+def minute_bar_update(spark, data_dir, as_of=AS_OF, keep_days: int = 30, table: str | None = None):
+    """Store new daily fund bars and minute bars, trim old minute bars, rank funds by 1-month volatility.
+
+    `table` names the stored bar table to update; without it, one is made from the landed bars. Minute bars
+    of days that were trimmed once are not stored again, even if `keep_days` grows.
+    """
     folder = run_folder(spark, "minute_bar_update")
     payloads = read_table(spark, data_dir, "payloads")
     funds = read_table(spark, data_dir, "funds")
-    raw = read_table(spark, data_dir, "bars")
-    # The stored bar table, keyed by (symbol, timeframe, timestamp), partitioned by timeframe and period.
-    name = ingest.new_bar_table(spark, "minute_bar_update")
-    ingest.load_bar_files(spark, raw, name)
+    name = table
+    if name is None:
+        name = ingest.new_bar_table(spark, "minute_bar_update")
+        ingest.load_bar_files(spark, read_table(spark, data_dir, "bars"), name)
     day = F.lit(as_of).cast("date")
     fetched = fetched_bars(payloads, ("open", "high", "low", "close")).join(fund_symbols(funds), "symbol", "left_semi")
     month = fetched.where((F.col("date") >= F.date_sub(day, 30)) & (F.col("date") <= day))
@@ -165,9 +171,13 @@ def minute_bar_update(spark, data_dir, as_of=AS_OF, keep_days: int = 30):
         return out.select(*cols)
 
     store.append_unseen(spark, name, conform(fetched.drop("date"), "1day"), ingest.KEY)
-    store.append_unseen(spark, name, conform(minute, "1min"), ingest.KEY)
     # Trim minute bars before midnight of as_of - keep_days: whole day partitions leave the catalog unread.
+    # Their files stay, so a bar appended to such a day would bring them back.
     cutoff = spark.range(1).select(F.date_format(F.date_sub(day, keep_days), "yyyy-MM-dd")).first()[0]
+    known = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    cutoff = max(cutoff, known.get(MINUTES_FROM, cutoff))
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{MINUTES_FROM}' = '{cutoff}')")
+    store.append_unseen(spark, name, conform(minute, "1min").where(F.col("period") >= cutoff), ingest.KEY)
     old = [p for p in store.list_partitions(spark, name) if p["timeframe"] == "1min" and p["period"] < cutoff]
     store.drop_partitions(spark, name, old)
     exports = conform(fetched.drop("date"), "1day").unionByName(conform(minute, "1min")).drop("period")
@@ -217,19 +227,16 @@ def load_metrics(bars: DataFrame) -> DataFrame:
                     F.round("latest_price", 2).alias("latest_price"), "total_records", "first_date", "last_date")
 
 
-def fund_metrics_load(spark, data_dir):
-    """Decode daily bars, compute metrics, replace stored histories, and rank funds and stocks."""
+def fund_metrics_load(spark, data_dir, table: str | None = None):
+    """Decode daily bars, compute metrics, replace stored histories, and rank funds and stocks.
+
+    `table` names the published histories to update; without it, they are made from the landed bars.
+    """
     folder = run_folder(spark, "fund_metrics_load")
     payloads = read_table(spark, data_dir, "payloads")
     bars = fetched_bars(payloads).select("symbol", "timestamp", "open", "high", "low", "close", "volume")
-    # Replace each loaded symbol's stored daily history by publishing a new version.
-    stored = ingest.stored_daily(read_table(spark, data_dir, "bars")).withColumn(
-        "period", F.date_format("timestamp", "yyyy"))
-    name = store.table_name("fund_daily")
-    store.publish(spark, name, f"{folder}/v1", stored, partition_cols=["period"])
-    keep = spark.table(name).join(bars.select("symbol").distinct(), "symbol", "left_anti")
-    staged = keep.unionByName(bars.withColumn("period", F.date_format("timestamp", "yyyy")).select(*keep.columns))
-    store.publish(spark, name, f"{folder}/v2", staged, partition_cols=["period"])
+    bars = materialize(store.by_partition(bars, ["symbol"]))
+    ingest.replace_histories(spark, table or ingest.new_history_table(spark, data_dir), bars)
     bars.write.mode("overwrite").option("header", True).partitionBy("symbol").csv(f"{folder}/exports/csv")
     bars.write.mode("overwrite").partitionBy("symbol").parquet(f"{folder}/exports/parquet")
     m = load_metrics(bars)
@@ -250,21 +257,20 @@ def fund_metrics_load(spark, data_dir):
     return etfs.unionByName(stocks)
 
 
-def fund_profile_load(spark, data_dir):
-    """Settle each fund's fee from profiles, compute risk metrics from its bars, and rank the funds."""
+def fund_profile_load(spark, data_dir, table: str | None = None):
+    """Settle each fund's fee from profiles, compute risk metrics from its bars, and rank the funds.
+
+    Fetched bars not yet stored are added to the daily table `table`, or to one made from the landed bars.
+    """
     folder = run_folder(spark, "fund_profile_load")
     payloads = read_table(spark, data_dir, "payloads")
     funds = read_table(spark, data_dir, "funds")
     profiles = pl.decode_fund_profiles(payloads, funds)
     bars = fetched_bars(payloads).join(fund_symbols(funds), "symbol", "left_semi").select(
         "symbol", "timestamp", "open", "high", "low", "close", "volume")
-    # Append unseen daily fund bars to the stored daily table.
-    stored = ingest.stored_daily(read_table(spark, data_dir, "bars")).withColumn(
-        "period", F.date_format("timestamp", "yyyy"))
-    name = store.table_name("fund_profile_daily")
-    store.create_table(spark, name, f"{folder}/daily", stored, partition_cols=["period"])
-    store.append_unseen(spark, name, bars.withColumn("period", F.date_format("timestamp", "yyyy")),
-                        ["symbol", "timestamp"], partition_cols=["period"])
+    store.append_unseen(spark, table or new_daily_table(spark, data_dir),
+                        bars.withColumn("period", F.date_format("timestamp", "yyyy")), ["symbol", "timestamp"],
+                        partition_cols=["period"])
     s = with_simple_returns(bars)
     in_tail = F.col("pos") > F.col("n") - 30
     agg = s.groupBy("symbol").agg(
@@ -288,11 +294,12 @@ def fund_profile_load(spark, data_dir):
 
 # Analytics runs ------------------------------------------------------------------------
 
-def analytics_tables_refresh(spark, data_dir, calculated_at=None, results_dir: str | None = None):
+def analytics_tables_refresh(spark, data_dir, calculated_at=None, results_dir: str | None = None, run: str | None = None):
     """Recompute beta, pair correlations, volatility metrics and events; append each to its result table.
 
-    The tables lie in `results_dir` and keep the rows of earlier runs; without it, a new folder is used.
-    Returns the row count of each table after this run.
+    The tables lie in `results_dir` and keep the rows of earlier runs; without it, a new folder is used. Read them
+    with `sources.results.read_results`: a run counts in all four tables or in none. Repeating a run under the same
+    name `run` after it has succeeded adds nothing. Returns the row count of each table after this run.
     """
     folder = results_dir or run_folder(spark, "analytics_tables_refresh")
     daily = materialize(daily_series(read_table(spark, data_dir, "bars")))
@@ -311,11 +318,10 @@ def analytics_tables_refresh(spark, data_dir, calculated_at=None, results_dir: s
             "symbol", F.col("event_date").cast("timestamp").alias("event_date"), "return_pct", "close_price",
             "event_type"),
     }
-    for table, df in results.items():
-        stamp_col = "detected_at" if table == "significant_events" else "calculated_at"
-        df.withColumn(stamp_col, stamp).write.mode("append").parquet(f"{folder}/{table}")
-    counts = [spark.read.parquet(f"{folder}/{t}").groupBy().count().select(F.lit(t).alias("table"),
-                                                                           F.col("count").alias("rows"))
+    stamped = {t: df.withColumn("detected_at" if t == "significant_events" else "calculated_at", stamp)
+               for t, df in results.items()}
+    append_run(spark, folder, stamped, run)
+    counts = [read_results(spark, folder, t).groupBy().count().select(F.lit(t).alias("table"), F.col("count").alias("rows"))
               for t in results]
     out = counts[0]
     for c in counts[1:]:

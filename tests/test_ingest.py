@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketspark.plans import ingest
+from marketspark.session import materialize
 from marketspark.sources import store
 from marketspark.sources.tables import read_table
 from tests.helpers import assert_same_rows
@@ -61,6 +62,28 @@ def test_replace_symbol_history(spark, odd_dir):
     assert not ({r.symbol for r in incoming} & {r.symbol for r in stored_syms})
 
 
+def test_replacing_one_symbol_writes_only_its_bucket(spark, odd_dir):
+    name = ingest.new_history_table(spark, odd_dir)
+    files = lambda: {(r.bucket, r.file) for r in spark.table(store.shown_version(spark, name)).select(
+        "bucket", F.col("_metadata.file_path").alias("file")).distinct().collect()}
+    before, rows, old = files(), spark.table(name).collect(), store.shown_version(spark, name)
+    one = min(r.symbol for r in rows)
+    bars = spark.table(name).where(F.col("symbol") == one).limit(2)
+    ingest.replace_histories(spark, name, materialize(bars))
+    bucket = next(r.bucket for r in rows if r.symbol == one)
+    assert {b for b, _ in before ^ files()} == {bucket}
+    after = spark.table(name).collect()
+    assert_same_rows([r for r in after if r.symbol != one], [r for r in rows if r.symbol != one])
+    assert [r.origin for r in after if r.symbol == one] == ["incoming"] * 2
+    assert_same_rows(spark.table(old).collect(), rows)
+
+
+def test_partitions_get_few_files(spark, tmp_path):
+    rows = spark.range(0, 4000, 1, 16).select("id", (F.col("id") % 5).cast("string").alias("period"))
+    store.create_table(spark, store.table_name("few_files"), str(tmp_path / "t"), rows, ["period"])
+    assert len(list((tmp_path / "t").glob("*/*.parquet"))) == 5
+
+
 @pytest.mark.parametrize("step", ["write", "register", "switch"])
 def test_failed_replacement_keeps_the_old_rows(spark, tmp_path, monkeypatch, step):
     rows = spark.range(5).select("id", F.lit("2026").alias("period"))

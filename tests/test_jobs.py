@@ -7,9 +7,13 @@ import json
 import math
 import statistics
 
+import pytest
+from pyspark.sql import functions as F
+
 from marketspark.operators import quality, risk
-from marketspark.plans import analytics, jobs
+from marketspark.plans import analytics, ingest, jobs
 from marketspark.sources.bars import daily_series
+from marketspark.sources.results import append_run, read_results
 from marketspark.sources.tables import read_table
 from tests.helpers import assert_same_rows
 
@@ -114,3 +118,90 @@ def test_rolling_correlation_of_chosen_pairs(spark, small_dir):
     a, b = every[0].symbol1, every[0].symbol2
     got = analytics.rolling_correlation(spark, small_dir, pairs=[(b, a)]).collect()
     assert_same_rows(got, [r for r in every if (r.symbol1, r.symbol2) == (a, b)])
+
+
+def test_failed_run_leaves_no_rows_in_any_table(spark, tmp_path):
+    rows = spark.range(3)
+    broken = rows.select(F.raise_error(F.lit("made up for the test")).cast("long").alias("id"))
+    folder = str(tmp_path)
+    append_run(spark, folder, {"a": rows, "b": rows}, "monday")
+    with pytest.raises(Exception):
+        append_run(spark, folder, {"a": rows, "b": broken}, "tuesday")
+    assert [read_results(spark, folder, t).count() for t in "ab"] == [3, 3]
+    for _ in range(2):
+        append_run(spark, folder, {"a": rows, "b": rows}, "tuesday")
+        assert [read_results(spark, folder, t).count() for t in "ab"] == [6, 6]
+
+
+def number(value):
+    """A price in a vendor response, quoted or not; None when it is no number."""
+    try:
+        return None if isinstance(value, bool) else float(value)
+    except (TypeError, ValueError):
+        return None
+
+
+def closes_of(spark, data_dir):
+    """symbol -> date -> (close, volume) of the daily responses, the first fetched one winning."""
+    found: dict[str, dict] = {}
+    rows = read_table(spark, data_dir, "payloads").where(F.col("endpoint") == ENVELOPE).collect()
+    for p in sorted(rows, key=lambda p: (p.fetched_at, p.payload_id)):
+        try:
+            bars = json.loads(p.body)["historical"] if p.status_code == 200 else []
+        except (TypeError, ValueError, KeyError):
+            continue
+        for b in bars:
+            if number(b.get("close")) is not None:
+                volume = number(b.get("volume"))
+                found.setdefault(p.symbol.strip().upper(), {}).setdefault(
+                    b["date"], (number(b["close"]), None if volume is None else int(volume)))
+    return found
+
+
+def volatility(closes):
+    returns = [b / a - 1 for a, b in zip(closes, closes[1:])]
+    return statistics.stdev(returns) * math.sqrt(252)
+
+
+def test_fund_loads_rank_by_volatility_and_keep_a_table_up_to_date(spark, small_dir):
+    funds = {r.symbol.strip().upper() for r in read_table(spark, small_dir, "funds").collect()}
+    series = {s: [v for _, v in sorted(days.items())] for s, days in closes_of(spark, small_dir).items()}
+
+    daily = jobs.new_daily_table(spark, small_dir)
+    got = jobs.fund_profile_load(spark, small_dir, table=daily).collect()
+    size = spark.table(daily).count()
+    assert_same_rows(jobs.fund_profile_load(spark, small_dir, table=daily).collect(), got)
+    assert spark.table(daily).count() == size == spark.table(daily).select("symbol", "timestamp").distinct().count()
+    assert {r.symbol for r in got} == funds
+    for r in got:
+        closes = [c for c, _ in series.get(r.symbol, [])]
+        if len(closes) < 20:
+            assert r.volatility_annual is None and r.latest_price is None
+        else:
+            want = volatility(closes), volatility(closes[-31:]), max(closes) - min(closes), closes[-1]
+            have = r.volatility_annual, r.volatility_30d, r.price_range, r.latest_price
+            assert have == pytest.approx(want, abs=0.0051) and r.total_records == len(closes)
+
+    histories = ingest.new_history_table(spark, small_dir)
+    ranked = jobs.fund_metrics_load(spark, small_dir, table=histories).collect()
+    assert_same_rows(jobs.fund_metrics_load(spark, small_dir, table=histories).collect(), ranked)
+    stocks = {s: volatility([c for c, _ in v]) for s, v in series.items() if s not in funds and len(v) >= 20}
+    assert [r.symbol for r in ranked if r.type == "Stock"] == sorted(stocks, key=lambda s: (-round(100 * stocks[s], 2), s))[:5]
+    stored = {r.symbol: r["count"] for r in spark.table(histories).groupBy("symbol").count().collect()}
+    assert all(stored[s] == len(v) for s, v in series.items())
+
+
+def test_minute_update_trims_an_existing_table_for_good(spark, odd_dir):
+    table = ingest.new_bar_table(spark, "minutes")
+
+    def stored(keep_days):
+        jobs.minute_bar_update(spark, odd_dir, keep_days=keep_days, table=table).collect()
+        return sorted(tuple(r) for r in spark.table(table).select(*ingest.KEY).collect())
+
+    every = stored(30)
+    assert len(set(every)) == len(every)
+    recent = [r for r in every if r[1] != "1min" or r[2] >= dt.datetime(2026, 12, 30)]
+    assert len(recent) < len(every)
+    assert stored(1) == recent
+    # A longer period later brings no trimmed bar back.
+    assert stored(30) == recent
