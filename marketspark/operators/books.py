@@ -232,13 +232,13 @@ def decode_frames(messages: DataFrame, exchanges=VENUES) -> DataFrame:
 def decode_book_updates(messages: DataFrame, symbol_map: DataFrame) -> DataFrame:
     """All venues' updates with the unified symbol; frames of unknown symbols are dropped.
 
-    The subscription map has one row per venue and market, a small dimension that is
-    broadcast to the decode tasks.
+    The subscription map has one row per venue and market. Spark broadcasts it while its size is under the
+    session's broadcast threshold.
     """
     sm = (symbol_map.select("exchange", F.upper(F.trim("venue_symbol")).alias("_vs"), "symbol")
           .groupBy("exchange", "_vs").agg(F.min("symbol").alias("symbol")))
     u = decode_frames(messages).withColumn("_vs", F.upper(F.trim("venue_symbol")))
-    return u.join(F.broadcast(sm), ["exchange", "_vs"], "inner").drop("_vs").select(*UPDATE_COLUMNS, "symbol")
+    return u.join(sm, ["exchange", "_vs"], "inner").drop("_vs").select(*UPDATE_COLUMNS, "symbol")
 
 
 # Book state --------------------------------------------------------------------------
@@ -263,9 +263,10 @@ def current_books(updates: DataFrame) -> DataFrame:
     books = updates.groupBy(*BOOK).agg(
         F.max("msg_offset").alias("last_offset"),
         F.max(F.when(F.col("is_snapshot"), F.col("msg_offset"))).alias("_snap"))
-    ev = level_events(updates).join(books.select(*BOOK, "_snap"), BOOK)
-    ev = ev.where(F.col("_snap").isNull() | (F.col("msg_offset") >= F.col("_snap")))
-    last = ev.groupBy(*BOOK, "side", "price").agg(
+    # What came before a book's last snapshot is left out before its levels are expanded.
+    recent = updates.join(books.select(*BOOK, "_snap"), BOOK).where(
+        F.col("_snap").isNull() | (F.col("msg_offset") >= F.col("_snap")))
+    last = level_events(recent).groupBy(*BOOK, "side", "price").agg(
         F.max(F.struct("msg_offset", "pos", "qty", "is_snapshot")).alias("l"))
     live = last.where(F.col("l.is_snapshot") | (F.col("l.qty") != 0))
     lv = F.struct(F.col("price"), F.col("l.qty").alias("qty"))
