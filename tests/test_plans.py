@@ -33,3 +33,8 @@ def test_daily_scan_reads_only_needed_columns(spark, small_dir):
     for line in scans:
         cols = line.split("FileScan parquet [", 1)[1].split("]", 1)[0].split(",")
         assert len(cols) <= 5, line
+
+
+def test_rolling_correlations_shuffle_series_not_rows_of_pairs(spark, small_dir):
+    plan = plan_of(analytics.rolling_correlation(spark, small_dir))
+    assert "Join" not in plan and "Window" not in plan
