@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketspark.functions.book_state import apply_update
 from marketspark.operators import books
@@ -78,3 +79,19 @@ def test_spread_quantiles_rank_error(updates):
             upto = sum(1 for x in vals if x <= v) / len(vals)
             slack = 0.01 + 1 / len(vals)
             assert below <= p + slack and upto >= p - slack
+
+
+def test_opening_books_do_not_grow_with_depth(spark):
+    """Made-up book to which every update adds ten levels that never change again."""
+    level = "struct(cast({} as double) as price, 1D as qty)"
+    side = lambda price: F.expr(f"transform(sequence(0, 9), k -> {level.format(price)})")
+    updates = spark.range(200).select(
+        F.col("id").alias("msg_offset"), F.lit("binance").alias("exchange"), F.lit("A-USD").alias("symbol"),
+        F.lit("AUSDT").alias("venue_symbol"), F.col("id").alias("seq"), F.current_timestamp().alias("event_ts"),
+        F.current_timestamp().alias("recv_ts"), F.lit(False).alias("is_snapshot"),
+        side("5000 - 10 * id - k").alias("bids"), side("6000 + 10 * id + k").alias("asks"))
+    opening = books.opening_levels(updates, 10, F.lit(1), F.lit(1))
+    # At most one level of each side and earlier chunk, where whole books would be 38,000.
+    assert opening.count() <= 2 * sum(range(20))
+    tops = books.replay_delta_books(updates, 1, 10).select(F.col("bids")[0].price, F.col("asks")[0].price).distinct().collect()
+    assert [tuple(r) for r in tops] == [(5000.0, 6000.0)]
