@@ -73,19 +73,33 @@ def taken_quantity(levels: Column, amount: Column) -> Column:
     return F.aggregate(levels, nothing, step, lambda done: F.when(done["value"] >= amount, done["qty"]))
 
 
-def execution_costs(replayed: DataFrame, amounts: dict[str, float] = ORDER_AMOUNTS) -> DataFrame:
-    """Cost over the mid price, in basis points, of a market order on every book, by side and hour.
+def order_quantities(updates: DataFrame, amounts: dict[str, float] = ORDER_AMOUNTS) -> DataFrame:
+    """Best prices after each update of every book, and the quantities that a buy and a sell order take there.
 
-    `replayed` holds whole books after each update. An order fills if both sides have levels and its own side is worth
-    the amount. Symbols quoted in currencies without an amount are left out.
+    Only levels with price and quantity above 0 count. Symbols quoted in currencies without an amount are left out.
     """
     amount = F.element_at(F.create_map(*[F.lit(x) for pair in amounts.items() for x in pair]), F.element_at(F.split("symbol", "-"), -1))
+    updates = materialize(updates.where(F.col("symbol").contains("-") & amount.isNotNull()))
+    is_delta = F.col("exchange").isin(*books.DELTA_VENUES)
+    columns = ["exchange", "symbol", "recv_ts", "amount", "best_bid", "best_ask", "buy_qty", "sell_qty"]
     real = lambda side: F.filter(side, lambda x: (x["price"] > 0) & (x["qty"] > 0)).alias(side)
-    rows = replayed.where(F.col("symbol").contains("-")).select("exchange", "symbol", hour_of(), amount.alias("amount"), real("bids"), real("asks"))
-    rows = rows.where("amount is not null").withColumn("mid", (F.get("bids", 0)["price"] + F.get("asks", 0)["price"]) / 2)
-    orders = F.array(*[F.struct(F.lit(side).alias("side"), F.lit(sign).alias("sign"), taken_quantity(F.col(levels), F.col("amount")).alias("qty"))
-                       for side, sign, levels in (("buy", 1, "asks"), ("sell", -1, "bids"))])
-    rows = rows.select("exchange", "symbol", "hour", "amount", "mid", F.inline(orders))
+    whole = books.snapshot_tops(updates.where(~is_delta), books.WHOLE_BOOK).select("exchange", "symbol", "recv_ts", amount.alias("amount"), real("bids"), real("asks"))
+    whole = whole.withColumns({
+        "best_bid": F.get("bids", 0)["price"], "sell_qty": taken_quantity(F.col("bids"), F.col("amount")),
+        "best_ask": F.get("asks", 0)["price"], "buy_qty": taken_quantity(F.col("asks"), F.col("amount"))})
+    delta = books.without_seeds(books.replay_orders(updates.where(is_delta), amount))
+    return whole.select(*columns).unionByName(delta.select(*columns))
+
+
+def execution_costs(updates: DataFrame, amounts: dict[str, float] = ORDER_AMOUNTS) -> DataFrame:
+    """Cost over the mid price, in basis points, of a market order on every book, by side and hour.
+
+    An order fills if both sides have levels and its own side is worth the amount.
+    """
+    orders = F.array(*[F.struct(F.lit(side).alias("side"), F.lit(sign).alias("sign"), F.col(f"{side}_qty").alias("qty"))
+                       for side, sign in (("buy", 1), ("sell", -1))])
+    rows = order_quantities(updates, amounts).select(
+        "exchange", "symbol", hour_of(), "amount", ((F.col("best_bid") + F.col("best_ask")) / 2).alias("mid"), F.inline(orders))
     cost = F.col("sign") * 10000 * (F.col("amount") / F.col("qty") / F.col("mid") - 1)
     return rows.withColumn("cost", cost).groupBy("exchange", "symbol", "side", "hour").agg(
         F.count("*").alias("updates"), F.count("cost").alias("filled"), F.avg("cost").alias("mean_cost_bps"),

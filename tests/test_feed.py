@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from marketspark.functions.book_state import BookSide
 from marketspark.operators import books, feed
 from marketspark.plans import books as jobs
 from marketspark.sources.tables import read_table
@@ -87,3 +90,16 @@ def test_order_takes_the_last_level_in_part(spark):
     row = spark.sql(f"select {book} as levels").select(
         *[feed.taken_quantity(F.col("levels"), F.lit(amount)).alias(name) for name, amount in amounts.items()]).first()
     assert row.asDict() == {"first": 0.5, "both": 1.5, "all": 3.0, "more": None}
+
+
+def test_order_on_a_deep_book_needs_no_copy_of_it():
+    """Made-up book of 100,000 small levels; each order reaches thousands of them."""
+    price = 100 + np.arange(100_000) / 1000
+    side = BookSide(price, np.full(len(price), 0.01), descending=False)
+    side.apply(0, len(price), True)
+    taken = [side.order(amount) for amount in (0.5, 5000.0, 1e9)]
+    assert [best for best, _ in taken] == [100.0] * 3
+    assert taken[0][1] == pytest.approx(0.005)
+    full = int(np.searchsorted(np.cumsum(price * 0.01), 5000.0))
+    assert taken[1][1] == pytest.approx(full * 0.01 + (5000.0 - (price[:full] * 0.01).sum()) / price[full])
+    assert np.isnan(taken[2][1])
