@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from marketspark.functions.stream_state import book_state_step
 from marketspark.operators import books
 from marketspark.plans import ingest
 from marketspark.sources.tables import read_table
@@ -104,3 +108,32 @@ def test_one_late_update_replays_only_what_follows(spark, odd_dir):
     assert held_back in {r.msg_offset for r in again} and len(again) < len(of_book) * 0.6
     assert_same_rows(book_stream.read_quotes(spark, out).collect(), books.book_quotes(updates).collect())
     assert_same_rows(book_stream.read_intervals(spark, out).collect(), books.update_intervals(books.replay_books(updates)).collect())
+
+
+class HeldState:
+    """State of one book between micro-batches, held in memory."""
+
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_an_update_takes_no_longer_on_a_deep_book():
+    """Made-up book: one snapshot of 200,000 levels a side, then 20,000 updates of its best levels."""
+    def batch(first, bids, asks, snapshot):
+        n, ones = len(bids), lambda side: [np.ones(len(p)) for p in side]
+        return pd.DataFrame({
+            "msg_offset": np.arange(first, first + n), "exchange": "binance", "symbol": "A-USD", "venue_symbol": "AUSDT", "seq": 1,
+            "event_ts": pd.Timestamp("2026-01-01"), "recv_ts": pd.Timestamp("2026-01-01"), "is_snapshot": snapshot,
+            "bid_price": bids, "bid_qty": ones(bids), "ask_price": asks, "ask_qty": ones(asks)})
+
+    state, key = HeldState(), ("binance", "A-USD")
+    deep = np.arange(200_000, dtype="float64")
+    list(book_state_step(key, iter([batch(0, [deep], [deep + 300_000], True)]), state))
+    better = [np.array([200_000.0 + k]) for k in range(20_000)]
+    start = time.monotonic()
+    rows = pd.concat(book_state_step(key, iter([batch(1, better, [p + 1 for p in better], False)]), state))
+    assert time.monotonic() - start < 20
+    quotes = rows[rows["emitted"].astype(bool)]
+    assert quotes["best_bid"].tolist() == [p[0] for p in better] and set(quotes["best_ask"]) == {200_001.0}
