@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from marketspark.plans import ingest
 from marketspark.sources import files
@@ -57,3 +58,9 @@ def test_combine_and_typical_price(spark):
     b = spark.createDataFrame([("B", 1.0)], "symbol string, close double")
     out = files.with_typical_price(files.combine_bars(a, b)).orderBy("symbol").collect()
     assert out[0].vwap == 2.0 and out[1].vwap is None
+
+
+def test_folder_without_parquet_files_is_listed_once(spark, tmp_path, monkeypatch):
+    (tmp_path / "notes.txt").write_text("no bars here")
+    monkeypatch.setattr(DataFrameReader, "load", lambda *args, **options: pytest.fail("listed a second time"))
+    assert files.read_bars_parquet(spark, str(tmp_path)).count() == 0
