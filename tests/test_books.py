@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,3 +97,20 @@ def test_opening_books_do_not_grow_with_depth(spark):
     assert opening.count() <= 2 * sum(range(20))
     tops = books.replay_delta_books(updates, 1, 10).select(F.col("bids")[0].price, F.col("asks")[0].price).distinct().collect()
     assert [tuple(r) for r in tops] == [(5000.0, 6000.0)]
+
+
+@pytest.fixture(scope="module")
+def thinning_book(spark):
+    """Made-up book of 12 levels a side, of which every later update removes the best."""
+    start = datetime.datetime(2026, 1, 1)
+    frames = [([(100.0 - k, 1.0) for k in range(12)], [(101.0 + k, 1.0) for k in range(12)])]
+    frames += [([(100.0 - k, 0.0)], [(101.0 + k, 0.0)]) for k in range(12)]
+    return spark.createDataFrame(
+        [(k, "binance", "A-USD", "AUSDT", k, start, start, False, *sides) for k, sides in enumerate(frames)],
+        "msg_offset long, exchange string, symbol string, venue_symbol string, seq long, event_ts timestamp, recv_ts timestamp, "
+        f"is_snapshot boolean, bids {books.LEVELS_TYPE}, asks {books.LEVELS_TYPE}")
+
+
+def test_removed_levels_expose_those_behind_them(thinning_book):
+    got = {r.msg_offset: ([x.price for x in r.bids], [x.price for x in r.asks]) for r in books.replay_books(thinning_book, 3, 4).collect()}
+    assert got == {k: ([100.0 - p for p in range(k, 12)][:3], [101.0 + p for p in range(k, 12)][:3]) for k in range(13)}
