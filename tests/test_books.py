@@ -114,3 +114,9 @@ def thinning_book(spark):
 def test_removed_levels_expose_those_behind_them(thinning_book):
     got = {r.msg_offset: ([x.price for x in r.bids], [x.price for x in r.asks]) for r in books.replay_books(thinning_book, 3, 4).collect()}
     assert got == {k: ([100.0 - p for p in range(k, 12)][:3], [101.0 + p for p in range(k, 12)][:3]) for k in range(13)}
+
+
+def test_cross_venue_quotes_follow_a_thinning_book(thinning_book):
+    quotes = books.cross_venue_quotes(books.book_quotes(thinning_book, width=4), width=5).collect()
+    got = {r.msg_offset: (r.venues, r.best_bid, r.best_ask) for r in quotes}
+    assert got == {k: (1, 100.0 - k, 101.0 + k) for k in range(12)} | {12: (1, None, None)}
