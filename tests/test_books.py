@@ -99,6 +99,44 @@ def test_opening_books_do_not_grow_with_depth(spark):
     assert [tuple(r) for r in tops] == [(5000.0, 6000.0)]
 
 
+def test_halving_ranges_cover_every_interval_once(spark):
+    pairs = spark.range(1, 41).withColumnRenamed("id", "first").crossJoin(spark.range(1, 41).withColumnRenamed("id", "last")).where("first <= last")
+    for r in pairs.withColumn("ranges", books.halving_ranges(F.col("first"), F.col("last"))).collect():
+        assert sorted(k for x in r.ranges for k in range(x.start, x.stop + 1)) == list(range(r.first, r.last + 1))
+
+
+def test_opening_books_do_not_grow_with_the_square_of_their_number(spark):
+    """Made-up book with a level for every two of its 32 chunks, set in the first and removed in the second."""
+    n, start = 32, datetime.datetime(2026, 1, 1)
+    frames = [[] for _ in range(n)]
+    for i in range(n):
+        for j in range(i + 1, n):
+            frames[i].append((float(1 + n * i + j), 1.0))
+            frames[j].append((float(1 + n * i + j), 0.0))
+    updates = spark.createDataFrame(
+        [(k, "binance", "A-USD", "AUSDT", k, start, start, False, levels, []) for k, levels in enumerate(frames)],
+        "msg_offset long, exchange string, symbol string, venue_symbol string, seq long, event_ts timestamp, recv_ts timestamp, "
+        f"is_snapshot boolean, bids {books.LEVELS_TYPE}, asks {books.LEVELS_TYPE}")
+    # Every removal, and for each chunk a level of each of the ranges it lies in; one for every two chunks around it would be 4,960.
+    assert books.opening_levels(updates, 1, F.lit(1), F.lit(1)).count() <= n * (n - 1) / 2 + n * 6
+    state, tops = brute_force(updates.collect(), 3)
+    got = {r.msg_offset: [(x.price, x.qty) for x in r.bids] for r in books.replay_delta_books(updates, 3, 1).collect()}
+    assert got == {k: bids for k, (bids, _) in tops.items()}
+
+
+def test_last_level_of_a_repeated_price_wins_in_a_snapshot(spark):
+    """Made-up snapshots: without a repeated price, with one, and with both signs of zero."""
+    sides = [[(2.0, 1.0), (3.0, 1.0)], [(2.0, 1.0), (3.0, 1.0), (2.0, 5.0)], [(0.0, 1.0), (3.0, 1.0), (-0.0, 4.0)], []]
+    start = datetime.datetime(2026, 1, 1)
+    updates = spark.createDataFrame(
+        [(k, "upbit", "A-KRW", "KRW-A", k, start, start, True, levels, levels) for k, levels in enumerate(sides)],
+        "msg_offset long, exchange string, symbol string, venue_symbol string, seq long, event_ts timestamp, recv_ts timestamp, "
+        f"is_snapshot boolean, bids {books.LEVELS_TYPE}, asks {books.LEVELS_TYPE}")
+    got = {r.msg_offset: ([tuple(x) for x in r.bids], [tuple(x) for x in r.asks]) for r in books.replay_books(updates).collect()}
+    want = [[(2.0, 1.0), (3.0, 1.0)], [(2.0, 5.0), (3.0, 1.0)], [(0.0, 4.0), (3.0, 1.0)], []]
+    assert got == {k: (levels[::-1], levels) for k, levels in enumerate(want)}
+
+
 @pytest.fixture(scope="module")
 def thinning_book(spark):
     """Made-up book of 12 levels a side, of which every later update removes the best."""
