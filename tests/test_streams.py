@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from marketspark.functions.book_state import BookSide
 from marketspark.functions.stream_state import book_state_step
 from marketspark.operators import books
 from marketspark.plans import ingest
@@ -137,3 +138,15 @@ def test_an_update_takes_no_longer_on_a_deep_book():
     assert time.monotonic() - start < 20
     quotes = rows[rows["emitted"].astype(bool)]
     assert quotes["best_bid"].tolist() == [p[0] for p in better] and set(quotes["best_ask"]) == {200_001.0}
+
+
+def test_a_snapshot_takes_no_longer_when_many_prices_occur():
+    """Made-up side of 1,000,000 prices, each the only level of its snapshot, of which 30,000 are applied."""
+    side = BookSide(np.arange(1_000_000, dtype="float64"), np.ones(1_000_000), descending=True)
+    start = time.monotonic()
+    best = []
+    for k in range(30_000):
+        side.apply(k, k + 1, True)
+        best.append(side.prices[side.first])
+    assert time.monotonic() - start < 5
+    assert best == list(range(30_000)) and side.levels().tolist() == [[29_999.0, 1.0]]
