@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketspark.functions.book_state import apply_update
 from marketspark.operators import books
+from marketspark.session import materialize
 from marketspark.sources.tables import read_table
 
 
@@ -158,3 +159,13 @@ def test_cross_venue_quotes_follow_a_thinning_book(thinning_book):
     quotes = books.cross_venue_quotes(books.book_quotes(thinning_book, width=4), width=5).collect()
     got = {r.msg_offset: (r.venues, r.best_bid, r.best_ask) for r in quotes}
     assert got == {k: (1, 100.0 - k, 101.0 + k) for k in range(12)} | {12: (1, None, None)}
+
+
+def test_replay_writes_only_returned_levels_of_snapshots(thinning_book, monkeypatch):
+    """Made-up frames of a venue that sends whole books, the first with 12 levels a side."""
+    written = []
+    monkeypatch.setattr(books, "materialize", lambda frames: written.append(materialize(frames)) or written[-1])
+    snapshots = thinning_book.withColumns({"exchange": F.lit("upbit"), "is_snapshot": F.lit(True)})
+    first = books.replay_books(snapshots, 3).where("msg_offset = 0").first()
+    assert ([x.price for x in first.bids], [x.price for x in first.asks]) == ([100.0, 99.0, 98.0], [101.0, 102.0, 103.0])
+    assert tuple(written[0].agg(F.max(F.size("bids")), F.max(F.size("asks"))).first()) == (3, 3)
